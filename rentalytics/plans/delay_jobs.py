@@ -359,3 +359,99 @@ SELECT a.rental_id, a.previous_ended_rental_id, a.time_delta_with_previous_renta
 FROM cur a LEFT JOIN cur b ON a.previous_ended_rental_id = b.rental_id
 WHERE a.previous_ended_rental_id IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- reports written as files
+
+SWEEP_CSV_SCHEMA = ("threshold_min int, threshold_h double, blocked bigint, blocked_pct double, "
+                    "solved bigint, solved_pct double, ratio double")
+REPORT_CSV_SCHEMA = SWEEP_CSV_SCHEMA + ", is_best boolean"
+
+
+def _write_and_read_back(spark: SparkSession, df: DataFrame, folder: str, schema: str) -> DataFrame:
+    from pyspark.sql.types import _parse_datatype_string
+
+    from ..sources.csv_io import read_csv, write_csv
+    write_csv(df, folder)
+    return read_csv(spark, folder, _parse_datatype_string(schema))
+
+
+def sweep_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sweep with its ratio as one CSV file (header, no index) and
+    return the rows read back with the declared schema."""
+    from ..session import new_run_dir
+    out_dir = out_dir or new_run_dir(spark, "sweep_csv_export")
+    sweep = D.threshold_tradeoff(current_view(spark, tables_dir)).orderBy("threshold_min")
+    return _write_and_read_back(spark, sweep, f"{out_dir}/sweep", SWEEP_CSV_SCHEMA)
+
+
+SWEEP_CSV_EXPORT_SQL = THRESHOLD_TRADEOFF_SQL
+
+
+def delay_policy_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole delay job: export rows to current rentals, the sweep with its
+    trade-off ratio and the recommended threshold (``is_best``), written as a
+    CSV report and returned as read back."""
+    from ..session import new_run_dir
+    out_dir = out_dir or new_run_dir(spark, "delay_policy_report")
+    report = D.mark_best(D.threshold_tradeoff(current_view(spark, tables_dir))).orderBy("threshold_min")
+    return _write_and_read_back(spark, report, f"{out_dir}/report", REPORT_CSV_SCHEMA)
+
+
+DELAY_POLICY_REPORT_SQL = _sweep_sql(D.PUBLISHED_THRESHOLDS) + """
+, z AS (SELECT *, solved_pct / (blocked_pct + 1) AS ratio FROM y)
+SELECT *, row_number() OVER (ORDER BY ratio DESC, threshold_min ASC) = 1 AS is_best FROM z
+"""
+
+
+def dashboard_figures(view: DataFrame, segments: Sequence[str | None] = (), scope: str = "all",
+                      t: int = 120, bins: int = 50) -> DataFrame:
+    """Every delay dashboard figure as one long table
+    ``(section, item, metric, value)``: headline, per-segment lateness,
+    delay histogram, one threshold in one scope, and the sweep with the best
+    threshold. ``view`` is shared by all sections; persist or checkpoint it
+    when it is expensive."""
+    from pyspark.sql import functions as F
+
+    from ..operators.profiling import histogram
+
+    filtered = D.filter_segments(view, segments)
+
+    def long(df: DataFrame, section: str, item, metrics: list[str]) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                            for m in metrics])
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"),
+                         F.inline(entries))
+
+    headline = D.delay_overview(filtered).crossJoin(D.consecutive_share(filtered).drop("total_rentals")) \
+                                         .crossJoin(D.conflict_summary(filtered).drop("consecutive_rentals"))
+    parts = [
+        long(headline, "headline", F.lit(None), [c for c in headline.columns]),
+        long(D.lateness_by_segment(filtered), "segments", F.col("segment"),
+             ["total", "late", "late_pct", "mean_late_delay_min", "median_late_delay_min"]),
+        long(histogram(filtered, F.col(DELAY_COL), bins), "histogram", F.col("bin"),
+             ["bin_low", "bin_high", "n"]),
+        long(D.threshold_impact(filtered, t, scope), "threshold", F.col("threshold_min"),
+             ["consecutive_in_scope", "blocked", "blocked_pct", "conflicts_in_scope", "solved",
+              "solved_pct", "revenue_impact_pct"]),
+        long(D.mark_best(D.threshold_tradeoff(filtered, scope=scope)), "sweep", F.col("threshold_min"),
+             ["threshold_h", "blocked", "blocked_pct", "solved", "solved_pct", "ratio", "is_best"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+DELAY_COL = "delay_at_checkout_in_minutes"
+
+
+def delay_dashboard_refresh(spark: SparkSession, tables_dir: str,
+                            segments: Sequence[str | None] = (), scope: str = "all",
+                            t: int = 120) -> DataFrame:
+    """Recompute the dashboard: current rentals are reduced once and
+    checkpointed (lineage cut, reused by every section)."""
+    view = current_view(spark, tables_dir)
+    if spark.sparkContext.getCheckpointDir():
+        view = view.checkpoint()
+    return dashboard_figures(view, segments, scope, t)
