@@ -124,16 +124,26 @@ class LinearPackage:
     def width(self) -> int:
         return len(self.feature_names)
 
-    def predict(self, values: list[Column]) -> Column:
-        """``intercept + sum_i coef_i * (x_i - center_i) / scale_i`` as one
-        column expression (literal coefficients, inside code generation)."""
-        total = None
-        for x, c, m, s in zip(values, self.coefficients, self.center, self.scale):
-            term = F.lit(c) * (x - F.lit(m)) / F.lit(s)
-            total = term if total is None else total + term
-        if total is None:
-            total = F.lit(0.0)
-        return F.lit(self.intercept).cast("double") + total
+    def predict(self, values: list[Column] | Column) -> Column:
+        """``intercept + sum_i coef_i * (x_i - center_i) / scale_i``, summed in
+        feature order by one ``aggregate`` over literal parameter arrays (a
+        shallow expression that stays inside code generation)."""
+        return linear_prediction(values, self.intercept, self.coefficients, self.center, self.scale)
+
+
+def linear_prediction(values: list[Column] | Column, intercept: float | None,
+                      coefficients, center, scale) -> Column:
+    """The feature array and the three literal parameter arrays are zipped
+    (each evaluated once per row) and folded left to right."""
+    x = F.array(*values) if isinstance(values, list) else values
+    if len(coefficients) == 0:
+        return F.lit(intercept).cast("double")
+    zipped = F.arrays_zip(x.alias("x"), *[F.lit([float(v) for v in arr]).alias(name)
+                                          for name, arr in (("c", coefficients), ("m", center),
+                                                            ("s", scale))])
+    total = F.aggregate(zipped, F.lit(0.0),
+                        lambda acc, e: acc + e["c"] * (e["x"] - e["m"]) / e["s"])
+    return F.lit(intercept).cast("double") + total
 
 
 def fetch_packages(registry: DataFrame, max_models: int = MAX_MODELS) -> list[LinearPackage]:

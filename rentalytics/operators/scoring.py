@@ -55,7 +55,7 @@ def final_price(p):
 
 
 def _predict_vector(x, package: LinearPackage):
-    return package.predict([x[i] for i in range(package.width)])
+    return package.predict(x)
 
 
 def score_vectors(calls: DataFrame, package: LinearPackage | None) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ..operators import features as X
 from ..sources.tables import read_car_listings
@@ -46,10 +47,14 @@ def encoded_listings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, X
 
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
-    """Clean, encode, split and fit the scaling statistics on the train rows."""
+    """Clean, encode, split and fit the scaling statistics on the train rows.
+
+    The encoded frame feeds the level scan, every scaling statistic and the
+    models, so it is persisted once (memory, spilling to disk)."""
     frame = X.training_frame(read_car_listings(spark, tables_dir))
     layout = X.learn_layout(frame)
-    encoded = X.encode(frame, layout).withColumn("split", X.split_column())
+    encoded = X.encode(frame, layout).withColumn("split", X.split_column()) \
+               .persist(StorageLevel.MEMORY_AND_DISK)
     stats = X.robust_scale_fit(encoded.where(F.col("split") == "train"), layout)
     return Prepared(frame, layout, encoded, stats, X.ScalingStats.from_frame(stats))
 
@@ -79,6 +84,7 @@ def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5) ->
 
 def robust_scale_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded, layout = encoded_listings(spark, tables_dir)
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     return X.robust_scale_fit(encoded.where(F.col("split") == "train"), layout)
 
 
