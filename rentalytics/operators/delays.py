@@ -303,21 +303,34 @@ def previous_rental_conflicts(current: DataFrame) -> DataFrame:
     """For each rental with a previous rental id: did that previous rental come
     back later than the planned gap allowed?
 
-    A left join of the consecutive rentals to current rentals on the previous
-    id. Current rentals come out of the version shuffle already hash
-    partitioned by ``rental_id``, so only the consecutive side is exchanged.
+    A self-lookup without a join: every current rental emits one row under
+    its own id (carrying its delay) and, when it names a previous rental, one
+    row under that id (carrying its gap). One window per id then hands the
+    delay to the rows that asked for it. Current rentals are computed once:
+    one scan, the version shuffle on ``rental_id`` and one shuffle on the
+    looked-up id (each rental is normally the previous one of at most a few).
     """
-    left = current.where(F.col("previous_ended_rental_id").isNotNull()).select(
-        "rental_id", "previous_ended_rental_id", F.col(GAP).alias("gap"))
-    right = current.select(F.col("rental_id").alias("_prev_id"),
-                           F.col(DELAY).alias("previous_delay"),
-                           F.lit(True).alias("_found"))
-    joined = left.join(right, left["previous_ended_rental_id"] == right["_prev_id"], "left")
-    return joined.select(
-        "rental_id", "previous_ended_rental_id", "gap", "previous_delay",
-        F.coalesce(F.col("_found"), F.lit(False)).alias("previous_found"),
-        F.coalesce((F.col("previous_delay") > 0) & (F.col("previous_delay") > F.col("gap")),
-                   F.lit(False)).alias("impacted"))
+    entries = F.array(
+        F.struct(F.col("rental_id").alias("_key"), F.lit(True).alias("_self"),
+                 F.col("rental_id").alias("rental_id"),
+                 F.col("previous_ended_rental_id").alias("previous_ended_rental_id"),
+                 F.col(DELAY).alias("_delay"), F.col(GAP).alias("gap")),
+        F.struct(F.col("previous_ended_rental_id").alias("_key"), F.lit(False).alias("_self"),
+                 F.col("rental_id").alias("rental_id"),
+                 F.col("previous_ended_rental_id").alias("previous_ended_rental_id"),
+                 F.lit(None).cast("double").alias("_delay"), F.col(GAP).alias("gap")))
+    rows = (current.select(F.inline(entries))
+                   .where(F.col("_key").isNotNull()))
+    by_key = Window.partitionBy("_key")
+    looked_up = rows.select(
+        "*", F.max(F.when(F.col("_self"), F.col("_delay"))).over(by_key).alias("previous_delay"),
+        F.max(F.col("_self").cast("int")).over(by_key).alias("_found"))
+    return (looked_up.where(~F.col("_self"))
+                     .select("rental_id", "previous_ended_rental_id", "gap", "previous_delay",
+                             (F.col("_found") == 1).alias("previous_found"),
+                             F.coalesce((F.col("previous_delay") > 0)
+                                        & (F.col("previous_delay") > F.col("gap")),
+                                        F.lit(False)).alias("impacted")))
 
 
 __all__ = [
@@ -329,3 +342,53 @@ __all__ = [
     "threshold_impact", "threshold_sweep_by_scope", "checkin_type_values",
     "rental_load_audit", "previous_rental_conflicts", "with_ratio",
 ]
+
+
+def lateness_by_week(df: DataFrame, ts: str = "loaded_at") -> DataFrame:
+    """Per week (Monday start) of ``ts``: rentals, late rentals and late percent,
+    consecutive rentals and conflicts, to see whether lateness drifts."""
+    return (df.groupBy(F.date_trunc("week", F.col(ts)).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("rentals"), count_where(is_late()).alias("late"),
+                   count_where(is_consecutive()).alias("consecutive"),
+                   count_where(is_conflict()).alias("conflicts"))
+              .select("week_start", "rentals", "late", pct(F.col("late"), F.col("rentals")).alias("late_pct"),
+                      "consecutive", "conflicts"))
+
+
+def first_and_latest(raw: DataFrame, key: str = "rental_id", version: str = "loaded_at") -> DataFrame:
+    """Per key, the first-seen and the latest row side by side as two structs
+    ``first`` and ``latest`` (one shuffle on the key; values of a rental are
+    a handful of versions)."""
+    values = [c for c in raw.columns if c != key]
+    row = F.struct(*values)
+    return raw.groupBy(key).agg(F.min_by(row, F.col(version)).alias("first"),
+                                F.max_by(row, F.col(version)).alias("latest"))
+
+
+def revision_impact(raw: DataFrame) -> DataFrame:
+    """How later loads change the headline figures: each figure over the
+    first-seen version of every rental against the latest version, with the
+    number of rentals whose delay or gap was revised."""
+    pairs = first_and_latest(raw.select("rental_id", DELAY, GAP, "loaded_at"))
+
+    def figures(side: str) -> list:
+        d, g = F.col(f"{side}.{DELAY}"), F.col(f"{side}.{GAP}")
+        late = is_late(d)
+        return [count_where(late).alias(f"{side}_late"),
+                F.avg(F.when(late, d)).alias(f"{side}_mean_late"),
+                count_where(is_consecutive(g)).alias(f"{side}_consecutive"),
+                count_where(is_conflict(d, g)).alias(f"{side}_conflicts")]
+
+    changed = ~F.col(f"first.{DELAY}").eqNullSafe(F.col(f"latest.{DELAY}")) | \
+        ~F.col(f"first.{GAP}").eqNullSafe(F.col(f"latest.{GAP}"))
+    agg = pairs.agg(F.count(F.lit(1)).alias("rentals"), count_where(changed).alias("revised"),
+                    *figures("first"), *figures("latest"))
+    metrics = [("late_rentals", "late"), ("mean_late_delay_min", "mean_late"),
+               ("consecutive_rentals", "consecutive"), ("conflicts", "conflicts")]
+    rows = F.array(*[F.struct(F.lit(name).alias("metric"),
+                              F.col(f"first_{k}").cast("double").alias("first_seen"),
+                              F.col(f"latest_{k}").cast("double").alias("latest"))
+                     for name, k in metrics])
+    return agg.select("rentals", "revised", F.inline(rows)).select(
+        "metric", "first_seen", "latest", (F.col("latest") - F.col("first_seen")).alias("change"),
+        "rentals", "revised")

@@ -455,3 +455,55 @@ def delay_dashboard_refresh(spark: SparkSession, tables_dir: str,
     if spark.sparkContext.getCheckpointDir():
         view = view.checkpoint()
     return dashboard_figures(view, segments, scope, t)
+
+
+# ---------------------------------------------------------------- further delay views
+
+def late_rate_by_load_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly late rate, consecutive rentals and conflicts of current rentals by
+    the week of their latest load."""
+    raw = read_rentals(spark, tables_dir).select(*DELAY_COLS)
+    current = current_rentals(raw)
+    return D.lateness_by_week(current)
+
+
+LATE_RATE_BY_LOAD_WEEK_SQL = """
+WITH cur AS (
+  SELECT * FROM rentals
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY loaded_at DESC) = 1
+), r AS (SELECT date_trunc('week', loaded_at) AS week_start, delay_at_checkout_in_minutes AS delay,
+                time_delta_with_previous_rental_in_minutes AS gap FROM cur)
+SELECT week_start, count(*) AS rentals, count(*) FILTER (WHERE delay > 0) AS late,
+       100.0::DOUBLE * count(*) FILTER (WHERE delay > 0) / count(*) AS late_pct,
+       count(gap) AS consecutive,
+       count(*) FILTER (WHERE gap IS NOT NULL AND delay > 0 AND delay > gap) AS conflicts
+FROM r GROUP BY week_start
+"""
+
+
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline figures over first-seen versions against latest versions."""
+    return D.revision_impact(read_rentals(spark, tables_dir))
+
+
+REVISION_IMPACT_SQL = """
+WITH v AS (
+  SELECT rental_id,
+         arg_min({'d': delay_at_checkout_in_minutes, 'g': time_delta_with_previous_rental_in_minutes}, loaded_at) AS f,
+         arg_max({'d': delay_at_checkout_in_minutes, 'g': time_delta_with_previous_rental_in_minutes}, loaded_at) AS l
+  FROM rentals GROUP BY rental_id
+), p AS (SELECT rental_id, f.d AS fd, f.g AS fg, l.d AS ld, l.g AS lg FROM v
+), a AS (
+  SELECT count(*) AS rentals,
+         count(*) FILTER (WHERE fd IS DISTINCT FROM ld OR fg IS DISTINCT FROM lg) AS revised,
+         count(*) FILTER (WHERE fd > 0) AS f_late, avg(fd) FILTER (WHERE fd > 0) AS f_mean,
+         count(fg) AS f_cons, count(*) FILTER (WHERE fg IS NOT NULL AND fd > 0 AND fd > fg) AS f_conf,
+         count(*) FILTER (WHERE ld > 0) AS l_late, avg(ld) FILTER (WHERE ld > 0) AS l_mean,
+         count(lg) AS l_cons, count(*) FILTER (WHERE lg IS NOT NULL AND ld > 0 AND ld > lg) AS l_conf
+  FROM p
+)
+SELECT 'late_rentals' AS metric, f_late::DOUBLE AS first_seen, l_late::DOUBLE AS latest, (l_late - f_late)::DOUBLE AS change, rentals, revised FROM a
+UNION ALL SELECT 'mean_late_delay_min', f_mean, l_mean, l_mean - f_mean, rentals, revised FROM a
+UNION ALL SELECT 'consecutive_rentals', f_cons::DOUBLE, l_cons::DOUBLE, (l_cons - f_cons)::DOUBLE, rentals, revised FROM a
+UNION ALL SELECT 'conflicts', f_conf::DOUBLE, l_conf::DOUBLE, (l_conf - f_conf)::DOUBLE, rentals, revised FROM a
+"""

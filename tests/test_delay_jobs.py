@@ -33,6 +33,8 @@ CASES = [
     (J.checkin_type_values, J.CHECKIN_TYPE_VALUES_SQL),
     (J.rental_load_audit, J.RENTAL_LOAD_AUDIT_SQL),
     (J.previous_rental_conflicts, J.PREVIOUS_RENTAL_CONFLICTS_SQL),
+    (J.late_rate_by_load_week, J.LATE_RATE_BY_LOAD_WEEK_SQL),
+    (J.revision_impact, J.REVISION_IMPACT_SQL),
 ]
 
 
