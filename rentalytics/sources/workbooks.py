@@ -10,6 +10,8 @@ header name and cast there; a missing column is null.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import re
 import zipfile
@@ -18,10 +20,15 @@ from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need only the installed libraries, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}

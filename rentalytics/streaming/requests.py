@@ -8,10 +8,13 @@ stays bounded by the calls of the last ten minutes.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..operators import scoring as S
 from ..operators.registry import LinearPackage
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need only the installed libraries, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RETRY_WINDOW = "10 minutes"
 RETRY_WINDOW_MS = 10 * 60 * 1000
 RECEIPTS_SCHEMA = ("request_id bigint, client_name string, body string, received_at timestamp, "
