@@ -307,3 +307,15 @@ def find_target(columns: Sequence[str], target: str | None = None) -> str:
         if "price" in c.lower() or "rental" in c.lower():
             return c
     raise ValueError("no label column: none is named like a price or rental")
+
+
+def distinct_values(df: DataFrame, col: str, dropna: bool = True) -> DataFrame:
+    """Distinct values of one column, with or without null."""
+    out = df.select(col).distinct()
+    return out.where(F.col(col).isNotNull()) if dropna else out
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` rows in an explicit order (a top-n, so ties are broken by
+    every listed column; the limit is the point of a preview)."""
+    return df.orderBy(*order_by).limit(n)
