@@ -84,4 +84,6 @@ def price_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "price_scoring_stream")
     stream = table_stream(spark, tables_dir, "price_requests", PRICE_REQUESTS_SCHEMA)
     QS.start_pricing(stream, package, f"{run}/priced", f"{run}/checkpoint").awaitTermination()
+    if QS.read_if_exists(spark, f"{run}/priced") is None:
+        return spark.createDataFrame([], QS.PRICED_SCHEMA)
     return QS.read_priced(spark, f"{run}/priced")

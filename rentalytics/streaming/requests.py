@@ -1,105 +1,113 @@
 """Scoring calls as a stream: first receipts, retries, and continuous pricing.
 
 A client retry repeats a call's ``request_id`` and body within ten minutes of
-the first receipt. The state per request id holds only its first receipt time
-and expires once the event-time watermark passes it by ten minutes, so state
-stays bounded by the calls of the last ten minutes.
+the first receipt. Receipts are aggregated per request id and ten-minute
+event-time window in Spark's state store (update mode): each micro-batch emits
+the groups it touched, and state is dropped once the watermark, ten minutes
+behind the latest receipt, passes a window. A retry that falls into the next
+window forms a second group; readers fold a request's groups together, and
+pricing keeps only the first group of a request, so the answers do not depend
+on where window boundaries fall.
+
+Sinks are appended per micro-batch with keys, so a batch replayed after a
+failure adds nothing: the receipt log by ``(batch_id, request_id,
+window_start)``, priced calls by ``request_id``.
 """
 
 from __future__ import annotations
 
-import sys
+from datetime import timedelta
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import scoring as S
 from ..operators.registry import LinearPackage
-
-# Functions of this module run in Python workers; ship them by value so the
-# workers need only the installed libraries, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..sources.landing import append_new, read_if_exists
 
 RETRY_WINDOW = "10 minutes"
-RETRY_WINDOW_MS = 10 * 60 * 1000
-RECEIPTS_SCHEMA = ("request_id bigint, client_name string, body string, received_at timestamp, "
-                   "is_first boolean")
-
-
-def _mark_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        rows = rows.sort_values("received_at", kind="stable")
-    first = np.zeros(len(rows), dtype=bool)
-    if not state.exists:
-        first[0] = True
-        first_at = pd.Timestamp(rows["received_at"].iloc[0])
-        state.update((first_at.to_pydatetime(),))
-        state.setTimeoutTimestamp(int(first_at.value // 1_000_000) + RETRY_WINDOW_MS)
-    yield rows.assign(is_first=first)[["request_id", "client_name", "body", "received_at", "is_first"]]
-
-
-def receipts(stream: DataFrame) -> DataFrame:
-    """Every receipt, marked ``is_first`` for the first receipt of its call."""
-    return (stream.select("request_id", "client_name", "body", "received_at")
-                  .withWatermark("received_at", RETRY_WINDOW)
-                  .groupBy("request_id")
-                  .applyInPandasWithState(_mark_first, RECEIPTS_SCHEMA, "first_received_at timestamp",
-                                          "append", GroupStateTimeout.EventTimeTimeout))
-
-
-def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.format("parquet").outputMode("append")
-                .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
+GROUPS_SCHEMA = ("batch_id bigint, request_id bigint, window_start timestamp, client_name string, "
+                 "body string, first_received_at timestamp, last_received_at timestamp, receipts bigint")
+PRICED_SCHEMA = ("request_id bigint, received_at timestamp, n_vectors int, prices array<double>, "
+                 "reject_reason string")
+
+
+def receipt_groups(stream: DataFrame) -> DataFrame:
+    """Per request id and ten-minute window: earliest client and body, first and
+    last receipt, number of receipts."""
+    return (stream.withWatermark("received_at", RETRY_WINDOW)
+                  .groupBy("request_id", F.window("received_at", RETRY_WINDOW).alias("w"))
+                  .agg(F.min_by("client_name", "received_at").alias("client_name"),
+                       F.min_by("body", "received_at").alias("body"),
+                       F.min("received_at").alias("first_received_at"),
+                       F.max("received_at").alias("last_received_at"),
+                       F.count(F.lit(1)).alias("receipts"))
+                  .select("request_id", F.col("w.start").alias("window_start"), "client_name", "body",
+                          "first_received_at", "last_received_at", "receipts"))
+
+
+def _start(df: DataFrame, write, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = (df.writeStream.outputMode("update").foreachBatch(write)
+                .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_receipts(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
-    return _start(receipts(stream), sink_dir, checkpoint_dir, available_now)
+    """Append the touched receipt groups of every micro-batch to ``sink_dir``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
+        append_new(tagged, sink_dir, ["batch_id", "request_id", "window_start"])
+    return _start(receipt_groups(stream), write, checkpoint_dir, available_now)
 
 
-def retry_summary(receipt_log: DataFrame) -> DataFrame:
-    """Per call: client and body of the earliest receipt, first and last
-    receipt times and the number of receipts."""
-    return receipt_log.groupBy("request_id").agg(
-        F.min_by("client_name", "received_at").alias("client_name"),
-        F.min_by("body", "received_at").alias("body"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-        F.count(F.lit(1)).alias("receipts"))
+def read_receipts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return spark.read.schema(GROUPS_SCHEMA).parquet(sink_dir)
 
 
-def priced_stream(stream: DataFrame, package: LinearPackage | None) -> DataFrame:
-    """First receipts only, validated and priced with the batch rules."""
-    firsts = receipts(stream).where(F.col("is_first")).drop("is_first")
-    return S.price_calls(firsts, package)
+def retry_summary(groups: DataFrame) -> DataFrame:
+    """Per call: client and body of the earliest receipt, first and last
+    receipt times and the number of receipts. The latest emission of each
+    group is final; a call's groups are then folded together."""
+    w = Window.partitionBy("request_id", "window_start").orderBy(F.col("batch_id").desc())
+    final = groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return final.groupBy("request_id").agg(
+        F.min_by("client_name", "first_received_at").alias("client_name"),
+        F.min_by("body", "first_received_at").alias("body"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+        F.sum("receipts").cast("long").alias("receipts"))
 
 
 def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    return _start(priced_stream(stream, package), sink_dir, checkpoint_dir, available_now)
-
-
-PRICED_SCHEMA = ("request_id bigint, received_at timestamp, n_vectors int, prices array<double>, "
-                 "reject_reason string")
+    """Price each call once, for its first receipt, with the batch rules.
+
+    Per micro-batch: the earliest touched group of each request id, minus the
+    ids already priced (the lookup reads only receipt dates from the day
+    before the batch's earliest receipt on), then validation and pricing,
+    appended by receipt date."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        w = Window.partitionBy("request_id").orderBy("first_received_at")
+        firsts = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+                       .select("request_id", F.col("first_received_at").alias("received_at"), "body")
+                       .persist())
+        earliest = firsts.agg(F.min("received_at")).collect()[0][0]
+        if earliest is None:
+            firsts.unpersist()
+            return
+        existing = read_if_exists(spark, sink_dir)
+        if existing is not None:
+            since = (earliest - timedelta(days=1)).date()
+            seen = existing.where(F.col("receipt_date") >= F.lit(since)).select("request_id")
+            firsts = firsts.join(seen, "request_id", "left_anti")
+        priced = S.price_calls(firsts, package).withColumn("receipt_date", F.to_date("received_at"))
+        priced.write.mode("append").partitionBy("receipt_date").parquet(sink_dir)
+    return _start(receipt_groups(stream), write, checkpoint_dir, available_now)
 
 
 def read_priced(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(PRICED_SCHEMA).parquet(sink_dir)
-
-
-def read_receipts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(RECEIPTS_SCHEMA).parquet(sink_dir)
+    return spark.read.parquet(sink_dir).select(*[c.strip().split(" ")[0] for c in PRICED_SCHEMA.split(",")])
