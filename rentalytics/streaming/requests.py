@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import scoring as S
 from ..operators.registry import LinearPackage
-from ..sources.landing import append_new, read_if_exists
+from ..sources.landing import WRITERS_PER_PARTITION, append_new, read_if_exists
 
 RETRY_WINDOW = "10 minutes"
 GROUPS_SCHEMA = ("batch_id bigint, request_id bigint, window_start timestamp, client_name string, "
@@ -92,12 +92,13 @@ def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         w = Window.partitionBy("request_id").orderBy("first_received_at")
-        firsts = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+        cached = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
                        .select("request_id", F.col("first_received_at").alias("received_at"), "body")
                        .persist())
+        firsts = cached
         earliest = firsts.agg(F.min("received_at")).collect()[0][0]
         if earliest is None:
-            firsts.unpersist()
+            cached.unpersist()
             return
         existing = read_if_exists(spark, sink_dir)
         if existing is not None:
@@ -105,7 +106,10 @@ def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: st
             seen = existing.where(F.col("receipt_date") >= F.lit(since)).select("request_id")
             firsts = firsts.join(seen, "request_id", "left_anti")
         priced = S.price_calls(firsts, package).withColumn("receipt_date", F.to_date("received_at"))
-        priced.write.mode("append").partitionBy("receipt_date").parquet(sink_dir)
+        spread = F.pmod(F.xxhash64("request_id"), F.lit(WRITERS_PER_PARTITION))
+        (priced.repartition("receipt_date", spread)
+               .write.mode("append").partitionBy("receipt_date").parquet(sink_dir))
+        cached.unpersist()
     return _start(receipt_groups(stream), write, checkpoint_dir, available_now)
 
 
