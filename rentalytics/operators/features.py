@@ -124,13 +124,23 @@ def fold_column(key: str = "row_id", folds: int = 5) -> Column:
     return md5_bucket(F.col(key), FOLD_SALT, folds)
 
 
+def _binary_quantile(n: Column, ones: Column, q: float) -> Column:
+    """Linearly interpolated quantile of n values that are 0 except ``ones`` of 1."""
+    pos = (n - 1) * F.lit(q)
+    lo, hi = F.floor(pos), F.ceil(pos)
+
+    def value(index: Column) -> Column:
+        return F.when(index >= n - ones, F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(n > 0, value(lo) + (value(hi) - value(lo)) * (pos - lo))
+
+
 def robust_scale_fit(train: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Per feature: median (``center``), q1, q3 and ``scale = q3 - q1`` (1 when 0),
     over the training rows, with linear interpolation between order statistics.
 
-    Flags and dummies hold two distinct values, so Spark's exact ``percentile``
-    keeps two counters for them; the unbounded numeric features (identifiers,
-    odometer) use the distributed :func:`exact_quantiles`.
+    Flags and dummies are 0/1, so their quartiles follow from counts; the
+    unbounded numeric features (identifiers, odometer) use the distributed
+    :func:`exact_quantiles`.
     """
     spark = train.sparkSession
     entries = layout.entries()
@@ -139,10 +149,16 @@ def robust_scale_fit(train: DataFrame, layout: FeatureLayout) -> DataFrame:
     feats = F.col("features")
     parts = []
     if small_idx:
-        agg = train.agg(*[F.percentile(feats[i], [0.25, 0.5, 0.75]).alias(f"_q{i}") for i in small_idx])
+        # Flags and dummies hold only 0 and 1: with n rows of which k are 1, the
+        # sorted values are n - k zeros then k ones, so every interpolated
+        # quantile follows from n and k. One sum per feature, no value maps.
+        agg = train.agg(F.count(F.lit(1)).alias("_n"),
+                        *[F.sum(feats[i]).alias(f"_k{i}") for i in small_idx])
         parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("position"), F.col(f"_q{i}")[0].alias("q1"),
-                     F.col(f"_q{i}")[1].alias("center"), F.col(f"_q{i}")[2].alias("q3"))
+            F.struct(F.lit(i).alias("position"),
+                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.25).alias("q1"),
+                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.5).alias("center"),
+                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.75).alias("q3"))
             for i in small_idx]))))
     if numeric_idx:
         long = train.select(F.inline(F.array(*[
