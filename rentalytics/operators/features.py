@@ -14,6 +14,7 @@ the driver, where they become literals of the encoding and scaling expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -124,14 +125,16 @@ def fold_column(key: str = "row_id", folds: int = 5) -> Column:
     return md5_bucket(F.col(key), FOLD_SALT, folds)
 
 
-def _binary_quantile(n: Column, ones: Column, q: float) -> Column:
+def binary_quantile(n: int, ones: int, q: float) -> float | None:
     """Linearly interpolated quantile of n values that are 0 except ``ones`` of 1."""
-    pos = (n - 1) * F.lit(q)
-    lo, hi = F.floor(pos), F.ceil(pos)
+    if n == 0:
+        return None
+    pos = (n - 1) * q
+    lo, hi = math.floor(pos), math.ceil(pos)
 
-    def value(index: Column) -> Column:
-        return F.when(index >= n - ones, F.lit(1.0)).otherwise(F.lit(0.0))
-    return F.when(n > 0, value(lo) + (value(hi) - value(lo)) * (pos - lo))
+    def value(index: int) -> float:
+        return 1.0 if index >= n - ones else 0.0
+    return value(lo) + (value(hi) - value(lo)) * (pos - lo)
 
 
 def robust_scale_fit(train: DataFrame, layout: FeatureLayout) -> DataFrame:
@@ -151,15 +154,17 @@ def robust_scale_fit(train: DataFrame, layout: FeatureLayout) -> DataFrame:
     if small_idx:
         # Flags and dummies hold only 0 and 1: with n rows of which k are 1, the
         # sorted values are n - k zeros then k ones, so every interpolated
-        # quantile follows from n and k. One sum per feature, no value maps.
-        agg = train.agg(F.count(F.lit(1)).alias("_n"),
-                        *[F.sum(feats[i]).alias(f"_k{i}") for i in small_idx])
-        parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("position"),
-                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.25).alias("q1"),
-                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.5).alias("center"),
-                     _binary_quantile(F.col("_n"), F.col(f"_k{i}"), 0.75).alias("q3"))
-            for i in small_idx]))))
+        # quantile follows from n and k. One aggregation row with a sum per
+        # feature (bounded by the feature count) is all that is fetched.
+        counts = train.agg(F.count(F.lit(1)).alias("_n"),
+                           *[F.sum(feats[i]).alias(f"_k{i}") for i in small_idx]).collect()[0]
+        n = int(counts["_n"])
+        rows = []
+        for i in small_idx:
+            k = int(counts[f"_k{i}"] or 0)
+            rows.append((i, binary_quantile(n, k, 0.25), binary_quantile(n, k, 0.5),
+                         binary_quantile(n, k, 0.75)))
+        parts.append(spark.createDataFrame(rows, "position int, q1 double, center double, q3 double"))
     if numeric_idx:
         long = train.select(F.inline(F.array(*[
             F.struct(F.lit(i).alias("position"), feats[i].alias("value")) for i in numeric_idx])))

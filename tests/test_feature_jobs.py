@@ -51,10 +51,8 @@ def test_fold_shares_on_large_table(spark):
     assert all(abs(c / total - 0.2) <= 0.01 for c in counts)
 
 
-def test_robust_scaling_keeps_zero_iqr_features():
+def test_robust_scaling_keeps_zero_iqr_features(spark):
     """Nine zeros and a one: median 0, scale 1, and the one stays 1."""
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
     df = spark.createDataFrame([([0.0],)] * 9 + [([1.0],)], "features array<double>")
     layout = X.FeatureLayout(numeric=(), flags=("f",), levels={})
     stats = X.robust_scale_fit(df, layout).collect()[0]
