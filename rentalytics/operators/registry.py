@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import METRICS_TYPE
@@ -165,4 +165,4 @@ def fetch_production(registry: DataFrame) -> tuple[object | None, LinearPackage
 
 __all__ = ["model_catalog", "model_feature_list", "overfit_check", "production_model",
            "load_model_package", "promote_if_better", "LinearPackage", "fetch_packages",
-           "fetch_production", "usable", "consistent", "Window"]
+           "fetch_production", "usable", "consistent"]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DELAY
 from ..operators import profiling as P
-from ..operators.current import current_rentals, rental_view
 from ..operators.quantiles import approx_rank_accuracy
 from ..sources.tables import read_car_listings, read_rentals
 from .delay_jobs import CURRENT_RENTALS_SQL, current_view

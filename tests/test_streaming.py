@@ -14,7 +14,7 @@ from rentalytics.sources.tables import (PRICE_REQUESTS_SCHEMA, RENTALS_SCHEMA, r
 from rentalytics.streaming import rentals as RS
 from rentalytics.streaming import requests as QS
 
-from .helpers import assert_frames_match, assert_matches_sql, data_dir, duckdb_frame
+from .helpers import assert_frames_match, assert_matches_sql, data_dir
 
 
 def _write_loads(df, folder, key, parts):
