@@ -27,8 +27,8 @@ HALF, WIDTH, HOP = 64, 8, 4  # bytes: half a chunk, a filter, its step
 VALUES, FILTERS, HIDDEN = 8, 24, 16
 REPEAT_WITHIN = 48
 #: The network learns from at most so many labelled texts, none longer than this.
-SAMPLE_ROWS, SAMPLE_CHARS = 2000, 20_000
-STEPS, BATCH, RATE = 500, 32, 4e-3
+SAMPLE_ROWS, SAMPLE_CHARS = 2000, 8_000
+STEPS, BATCH, RATE = 400, 32, 4e-3
 THRESHOLD = 0.3
 BYTES_AT_ONCE = 1 << 20
 
