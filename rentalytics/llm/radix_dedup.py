@@ -50,10 +50,14 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         groups = (active.groupBy(lead.alias("lead")).agg(F.count("*").alias("n"), F.min(order).alias("first"))
                   .where("n > 1"))
         groups = stored(groups, "equal-texts-groups")
-        ended = F.octet_length("text") <= size
-        found = active.withColumn("lead", lead).join(groups, "lead", "left").select(
+        # A row moves as its leading bytes and the rest. Merging at every size keeps the cost of a
+        # level in proportion, and lets Spark split a hot group.
+        split = active.select("row", "doc_id", "text_sha256", lead.alias("lead"), F.substring(
+            F.col("text"), F.lit(size + 1), F.lit(2**31 - 1)).alias("rest"))
+        ended = F.octet_length("rest") == 0
+        found = split.join(groups.hint("merge"), "lead", "left").select(
             "row", "doc_id", "text_sha256",
-            F.when(F.col("n").isNotNull() & ~ended, F.col("text")).alias("text"),
+            F.when(F.col("n").isNotNull() & ~ended, F.concat("lead", "rest")).alias("text"),
             F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
             F.when(F.col("n").isNull(), F.lit(1)).otherwise(F.col("n")).cast("long").alias("group_size"),
             F.when(F.col("n").isNull(), F.lit(True)).otherwise(F.col("first.row") == F.col("row")).alias("kept"))
