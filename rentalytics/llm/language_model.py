@@ -26,11 +26,12 @@ from rentalytics.llm.store import read_table, runs_in_workers, stored
 
 END = b"\n"  # no word holds white space, so this stands for the end of a text
 TOKENS_AT_ONCE = 2_000_000
-FILTER_BYTES, BITS_AN_ENTRY, PROBES = 64 << 20, 12, 5
-LOG_STEP = np.log(1.25)
+FILTER_BYTES, BITS_AN_ENTRY, PROBES = 32 << 20, 12, 5
+LOG_STEP = np.log(1.5)
 LEAST_WORD, LEAST_PAIR = 1, 2
 PAIR_WEIGHT = 0.1
-#: The most frequent words, sent to every worker for exact word counts; longer ones are joined.
+#: At most so many of the most frequent words go to every worker with their exact counts. Others, and
+#: longer ones, are joined.
 COMMON_WORDS, COMMON_BYTES = 1 << 18, 64
 
 
@@ -199,15 +200,11 @@ class CountFilter:
         return found
 
 
-def build_filter(ngrams: DataFrame, slices: int) -> tuple[CountFilter, int]:
-    """The filter over stored counts, and the number of tokens of words it has."""
-    def keys_of(row, what: str) -> np.ndarray:
-        import xxhash
-        if what == "pair":
-            return np.frombuffer(row["pairs"], np.uint64)
-        words = row["words"].split(b" ") if row["word_counts"] else []
-        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def count_sizes(ngrams: DataFrame) -> list:
+    """By kind and power of two of the count: how many types, tokens and entries in a filter.
 
+    At most 64 rows of either kind, whatever the size of the collection.
+    """
     def tally(frames):
         for frame in frames:
             for what, column in (("pair", "pair_counts"), ("word", "word_counts")):
@@ -215,13 +212,25 @@ def build_filter(ngrams: DataFrame, slices: int) -> tuple[CountFilter, int]:
                 power = np.floor(np.log2(np.maximum(counts, 1))).astype(int)
                 for p in np.unique(power):
                     some = counts[power == p]
-                    yield pd.DataFrame({"what": [what], "power": [int(p)], "tokens": [int(some.sum())],
-                                        "entries": [int(step_of(some, 1).sum())]})
+                    yield pd.DataFrame({"what": [what], "power": [int(p)], "types": [len(some)],
+                                        "tokens": [int(some.sum())], "entries": [int(step_of(some, 1).sum())]})
+
+    return (ngrams.select("pair_counts", "word_counts")
+            .mapInPandas(tally, "what string, power int, types long, tokens long, entries long")
+            .groupBy("what", "power").agg(*[F.sum(c).alias(c) for c in ("types", "tokens", "entries")])
+            .orderBy("what", "power").collect())
+
+
+def build_filter(ngrams: DataFrame, slices: int, sizes: list) -> tuple[CountFilter, int]:
+    """The filter over stored counts, and the number of tokens of words it has."""
+    def keys_of(row, what: str) -> np.ndarray:
+        import xxhash
+        if what == "pair":
+            return np.frombuffer(row["pairs"], np.uint64)
+        words = row["words"].split(b" ") if row["word_counts"] else []
+        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
-    # At most 64 powers of two for each of both kinds; the rarest pairs stay out first.
-    sizes = (ngrams.select("pair_counts", "word_counts").mapInPandas(tally, "what string, power int, tokens long, entries long")
-             .groupBy("what", "power").agg(F.sum("tokens").alias("tokens"), F.sum("entries").alias("entries"))
-             .orderBy("what", "power").collect())
+    # The rarest pairs stay out first, then the rarest words.
     least, total = {"word": LEAST_WORD, "pair": LEAST_PAIR}, sum(r["entries"] for r in sizes)
     for row in sizes:
         if total * BITS_AN_ENTRY > FILTER_BYTES * 8:
@@ -260,16 +269,22 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
     sc = docs.sparkSession.sparkContext
     total = ngrams.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "once")]).first()
     n, types = total["tokens"], total["types"]
-    counts, in_filter = build_filter(ngrams, slices)
+    sizes = count_sizes(ngrams)
+    counts, in_filter = build_filter(ngrams, slices, sizes)
     unknown = min(0.5, (n - in_filter + total["once"] + 1) / (n + 1))
-    common = (word_counts(ngrams).where(F.octet_length("word") <= COMMON_BYTES)
-              .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas())
+    frequent, types_left = 1, COMMON_WORDS
+    for row in reversed([r for r in sizes if r["what"] == "word"]):
+        types_left -= row["types"]
+        if types_left < 0:
+            frequent = 2 << row["power"]
+            break
+    common = word_counts(ngrams).where((F.col("n") >= frequent) & (F.octet_length("word") <= COMMON_BYTES)).toPandas()
     sent = sc.broadcast((counts, {bytes(w): c for w, c in zip(common["word"], common["n"].tolist())}))
     del common
     whole = n + 0.1 * (types + 1)
 
     def run(batches):
-        model, frequent = sent.value
+        model, common = sent.value
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 some, words = batch.slice(at, 1000), Words()
@@ -286,7 +301,7 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
                 after = np.minimum(1, pairs / np.maximum(seen[left], 1)) * (seen[left] > 0) * (seen[right] > 0)
                 logs = np.log10(np.where(seen[left] > 0, (1 - PAIR_WEIGHT) * share[right] + PAIR_WEIGHT * after,
                                          share[right]))[place]
-                exact = np.fromiter((frequent.get(w, -1) for w in words), np.int64, len(words))
+                exact = np.fromiter((common.get(w, -1) for w in words), np.int64, len(words))
                 flat = flat[1:].astype(np.int64)
                 base = np.where(exact >= 0, np.log10((np.maximum(exact, 0) + 0.1) / whole), 0)[flat]
                 rare = np.flatnonzero(exact[flat] < 0)
