@@ -22,7 +22,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     repeating the work, and values such as row numbers stay as they were written.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
