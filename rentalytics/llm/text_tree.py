@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rentalytics.llm.store import free_name
 
-SECTION_ENDS = r"(?<=\n\n)(?!\n)"
-PARAGRAPH_ENDS = r"(?<=\n)(?!\n)"
-SENTENCE_ENDS = r"(?<=[.!?] )"
+SECTION_ENDS = r"(?<=\n\n)(?=[^\n])"
+PARAGRAPH_ENDS = r"(?<=\n)(?=[^\n])"
+SENTENCE_ENDS = r"(?<=[.!?] )(?=[\s\S])"
 
 
 def text_fingerprint(text: Column) -> Column:
