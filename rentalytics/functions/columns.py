@@ -79,3 +79,8 @@ def md5_bucket(key: Column, salt: str, buckets: int) -> Column:
     head = F.conv(F.substring(F.md5(F.concat(F.lit(f"{salt}:"), key.cast("string"))), 1, 8),
                   16, 10).cast("long")
     return F.pmod(head, F.lit(buckets)).cast("int")
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(timestamp)) / 86_400_000_000).cast("int"))

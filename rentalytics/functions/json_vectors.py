@@ -24,8 +24,18 @@ from pyspark.sql import functions as F
 NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)>$"
 
 
+# Follows the body in a JSON array, so that a body must be one whole value: the
+# parser itself stops after the first value and ignores what comes behind it.
+AFTER_BODY = "end of body"
+
+
 def parsed(body: str | Column = "body") -> Column:
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as a variant; null unless it is exactly one JSON value."""
+    text = F.col(body) if isinstance(body, str) else body
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{AFTER_BODY}"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == AFTER_BODY)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def input_vectors(v: Column) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..operators import features as X
-from ..sources.tables import read_car_listings
+from ..operators.profiling import find_target
+from ..sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings, table_path
 
 
 @dataclass
@@ -33,14 +34,25 @@ class Prepared:
                                    "label")
 
 
+def labelled_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings with their label column, whatever the file calls it, under its usual name."""
+    path = table_path(tables_dir, "car_listings")
+    target = find_target(spark.read.parquet(path).columns)
+    if target == X.LABEL:
+        return read_car_listings(spark, tables_dir)
+    schema = ", ".join(f"`{target if f.name == X.LABEL else f.name}` {f.dataType.simpleString()}"
+                       for f in CAR_LISTINGS_SCHEMA)
+    return spark.read.schema(schema).parquet(path).withColumnRenamed(target, X.LABEL)
+
+
 def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     others = [c for c in frame.columns if c != X.LABEL]
     return frame.select(*others, F.col(X.LABEL).cast("double").alias("label"))
 
 
 def encoded_listings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, X.FeatureLayout]:
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     layout = X.learn_layout(frame)
     encoded = X.encode(frame, layout).withColumn("split", X.split_column())
     return encoded, layout
@@ -51,7 +63,7 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
 
     The encoded frame feeds the level scan, every scaling statistic and the
     models, so it is persisted once (memory, spilling to disk)."""
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     layout = X.learn_layout(frame)
     encoded = X.encode(frame, layout).withColumn("split", X.split_column()) \
                .persist(StorageLevel.MEMORY_AND_DISK)
@@ -65,19 +77,19 @@ def one_hot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     layout = X.learn_layout(frame)
     return spark.createDataFrame(layout.to_rows(),
                                  "position int, feature_name string, source_column string")
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     return frame.select("row_id", X.split_column().alias("split"))
 
 
 def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5) -> DataFrame:
-    frame = X.training_frame(read_car_listings(spark, tables_dir))
+    frame = X.training_frame(labelled_listings(spark, tables_dir))
     return (frame.where(~X.is_test_row(F.col("row_id")))
                  .select("row_id", X.fold_column("row_id", folds).alias("fold")))
 

@@ -1,7 +1,6 @@
 """Streaming jobs run to completion over the tables in a folder.
 
-Each job reads its table as a file stream (the folder, filtered to the
-table's file), writes to a file sink with a checkpoint in a new folder under
+Each job reads its table as a file stream, writes to a file sink with a checkpoint in a new folder under
 the shared checkpoint root, processes everything available, and returns the
 final result computed from the sink.
 """
@@ -17,12 +16,16 @@ from ..streaming import rentals as RS
 from ..streaming import requests as QS
 
 
+# A long backlog is worked off in batches of so many files.
+FILES_PER_BATCH = 1000
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, schema,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a file stream, be it one file or a folder of part files."""
+    # A plain path to a single file is refused as a stream source; a pattern is not.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
 
 
 def _rental_versions(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
@@ -51,7 +54,11 @@ FROM r
 
 
 def rentals_current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.current_state(_rental_versions(spark, tables_dir, "rentals_current_state"))
+    """Merge all loads and write the current-state table: one row per rental."""
+    current = RS.current_state(_rental_versions(spark, tables_dir, "rentals_current_state"))
+    target = f"{new_run_dir(spark, 'rentals_current_state')}/current"
+    current.write.parquet(target)
+    return spark.read.schema(current.schema).parquet(target)
 
 
 RENTALS_CURRENT_STATE_UPSERT_SQL = """
@@ -84,6 +91,6 @@ def price_scoring_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "price_scoring_stream")
     stream = table_stream(spark, tables_dir, "price_requests", PRICE_REQUESTS_SCHEMA)
     QS.start_pricing(stream, package, f"{run}/priced", f"{run}/checkpoint").awaitTermination()
-    if QS.read_if_exists(spark, f"{run}/priced") is None:
+    if QS.read_if_exists(spark, f"{run}/priced") is None:  # no call has arrived
         return spark.createDataFrame([], QS.PRICED_SCHEMA)
     return QS.read_priced(spark, f"{run}/priced")

@@ -15,18 +15,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import normalized_text
-
-# Output files per partition value of a landed table.
-WRITERS_PER_PARTITION = 4
-
+from ..functions.columns import normalized_text, utc_date
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none or it holds no data file yet."""
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch under its id, unless an earlier attempt has done so."""
+    existing = read_if_exists(df.sparkSession, path)
+    if existing is None or existing.where(F.col("batch_id") == batch_id).isEmpty():
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+           .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str],
@@ -38,10 +45,8 @@ def append_new(df: DataFrame, path: str, keys: Sequence[str],
     existing = read_if_exists(df.sparkSession, path)
     new = df if existing is None else df.join(existing.select(*keys), list(keys), "left_anti")
     if partition_by:
-        # One writer per partition value, spread over a few tasks so that a
-        # hot partition value is not written by a single task.
-        spread = F.pmod(F.xxhash64(*keys), F.lit(WRITERS_PER_PARTITION))
-        new = new.repartition(*[F.col(c) for c in partition_by], spread)
+        # Each partition value gets as many writers as its rows need.
+        new = new.hint("rebalance", *partition_by)
         new.write.mode("append").partitionBy(*partition_by).parquet(path)
     else:
         new.write.mode("append").parquet(path)
@@ -69,14 +74,14 @@ def land_rentals(raw: DataFrame, table_dir: str) -> DataFrame:
                   .withColumn("state", normalized_text("state")))
     checked = typed.withColumn("reject_reason", rentals_reject_reason())
     keys = ["rental_id", "loaded_at", "load_date"]
-    checked = checked.withColumn("load_date", F.to_date("loaded_at"))
+    checked = checked.withColumn("load_date", utc_date("loaded_at"))
     accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason") \
                       .dropDuplicates(["rental_id", "loaded_at"])
     rejected = checked.where(F.col("reject_reason").isNotNull()) \
                       .dropDuplicates(["rental_id", "loaded_at", "reject_reason"])
     append_new(accepted, f"{table_dir}/rentals", keys, ["load_date"])
     append_new(rejected, f"{table_dir}/quarantine", keys + ["reject_reason"])
-    landed = raw.sparkSession.read.parquet(f"{table_dir}/rentals")
+    landed = raw.sparkSession.read.schema(raw.schema).parquet(f"{table_dir}/rentals")
     return landed.select(*raw.columns)
 
 
@@ -94,4 +99,4 @@ def land_listings(raw: DataFrame, table_dir: str) -> DataFrame:
     append_new(checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
                f"{table_dir}/listings", ["row_id"])
     append_new(checked.where(F.col("reject_reason").isNotNull()), f"{table_dir}/quarantine", ["row_id"])
-    return raw.sparkSession.read.parquet(f"{table_dir}/listings").select(*raw.columns)
+    return raw.sparkSession.read.schema(raw.schema).parquet(f"{table_dir}/listings").select(*raw.columns)

@@ -1,13 +1,10 @@
 """Merge delay-export loads by rental as a stream.
 
-A streaming aggregation keeps, per ``rental_id``, the row with the latest
-``loaded_at`` (``max_by``) in Spark's state store, checkpointed with the
-stream: that state is the keyed current-state table. Each micro-batch emits
-the rentals it touched with their latest version (update mode) and appends
-them, tagged with the batch id, to a versions table. The append is keyed by
-``(batch_id, rental_id)``, so a micro-batch replayed after a failure adds
-nothing, and an earlier or equal version (late file, repeated load) never
-replaces a later one.
+Each micro-batch is reduced to the latest version of every rental in it and
+appended under its ``batch_id``. No state is kept between batches: readers fold
+the versions of a rental together, so neither the order in which loads arrive nor
+a load that comes twice changes the result. A batch that is replayed after a
+failure finds its own partition and adds nothing.
 
 Readers of the versions table get:
 
@@ -24,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import DELAY, count_where, is_conflict, is_consecutive, is_late, normalized_text, pct
-from ..sources.landing import append_new
+from ..sources.landing import append_batch
 from ..sources.tables import RENTALS_SCHEMA
 
 COLUMNS = [f.name for f in RENTALS_SCHEMA.fields]
@@ -32,26 +29,20 @@ VERSIONS_SCHEMA = "batch_id bigint, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in RENTALS_SCHEMA.fields)
 
 
-def latest_versions(stream: DataFrame) -> DataFrame:
-    """Per rental, the row with the greatest ``loaded_at`` seen so far."""
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Per rental, the row with the greatest ``loaded_at``."""
     values = [c for c in COLUMNS if c != "rental_id"]
-    return (stream.groupBy("rental_id")
-                  .agg(F.max_by(F.struct(*values), F.col("loaded_at")).alias("_v"))
-                  .select("rental_id", *[F.col(f"_v.{c}").alias(c) for c in values]))
-
-
-def _append_batch(table_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *COLUMNS)
-        append_new(tagged, table_dir, ["batch_id", "rental_id"])
-    return write
+    return (rows.groupBy("rental_id")
+                .agg(F.max_by(F.struct(*values), F.col("loaded_at")).alias("_v"))
+                .select("rental_id", *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
 def start_rental_versions(stream: DataFrame, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    writer = (latest_versions(stream).writeStream.outputMode("update")
-              .foreachBatch(_append_batch(table_dir))
-              .option("checkpointLocation", checkpoint_dir))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(latest_versions(batch), table_dir, batch_id)
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

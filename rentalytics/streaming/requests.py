@@ -1,79 +1,64 @@
 """Scoring calls as a stream: first receipts, retries, and continuous pricing.
 
 A client retry repeats a call's ``request_id`` and body within ten minutes of
-the first receipt. Receipts are aggregated per request id and ten-minute
-event-time window in Spark's state store (update mode): each micro-batch emits
-the groups it touched, and state is dropped once the watermark, ten minutes
-behind the latest receipt, passes a window. A retry that falls into the next
-window forms a second group; readers fold a request's groups together, and
-pricing keeps only the first group of a request, so the answers do not depend
-on where window boundaries fall.
-
-Sinks are appended per micro-batch with keys, so a batch replayed after a
-failure adds nothing: the receipt log by ``(batch_id, request_id,
-window_start)``, priced calls by ``request_id``.
+the first receipt. Files may arrive in any order, so nothing is dropped for being
+late: each micro-batch is reduced to one row per call and appended, and readers
+fold a call's rows together. Pricing looks up which of a batch's calls are priced
+already, among the receipt dates that a retry can reach. A batch that is replayed after
+a failure adds nothing to either sink.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.columns import utc_date
 from ..operators import scoring as S
 from ..operators.registry import LinearPackage
-from ..sources.landing import WRITERS_PER_PARTITION, append_new, read_if_exists
+from ..sources.landing import append_batch, read_if_exists
 
-RETRY_WINDOW = "10 minutes"
-GROUPS_SCHEMA = ("batch_id bigint, request_id bigint, window_start timestamp, client_name string, "
-                 "body string, first_received_at timestamp, last_received_at timestamp, receipts bigint")
+RECEIPTS_SCHEMA = ("batch_id bigint, request_id bigint, client_name string, body string, "
+                   "first_received_at timestamp, last_received_at timestamp, receipts bigint")
 PRICED_SCHEMA = ("request_id bigint, received_at timestamp, n_vectors int, prices array<double>, "
                  "reject_reason string")
 
 
-def receipt_groups(stream: DataFrame) -> DataFrame:
-    """Per request id and ten-minute window: earliest client and body, first and
-    last receipt, number of receipts."""
-    return (stream.withWatermark("received_at", RETRY_WINDOW)
-                  .groupBy("request_id", F.window("received_at", RETRY_WINDOW).alias("w"))
-                  .agg(F.min_by("client_name", "received_at").alias("client_name"),
-                       F.min_by("body", "received_at").alias("body"),
-                       F.min("received_at").alias("first_received_at"),
-                       F.max("received_at").alias("last_received_at"),
-                       F.count(F.lit(1)).alias("receipts"))
-                  .select("request_id", F.col("w.start").alias("window_start"), "client_name", "body",
-                          "first_received_at", "last_received_at", "receipts"))
+def call_receipts(rows: DataFrame) -> DataFrame:
+    """Per request id: earliest client and body, first and last receipt, number of receipts."""
+    return rows.groupBy("request_id").agg(
+        F.min_by("client_name", "received_at").alias("client_name"),
+        F.min_by("body", "received_at").alias("body"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.count(F.lit(1)).alias("receipts"))
 
 
-def _start(df: DataFrame, write, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (df.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", checkpoint_dir))
+def _start(stream: DataFrame, write, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def start_receipts(stream: DataFrame, sink_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
-    """Append the touched receipt groups of every micro-batch to ``sink_dir``."""
+    """Append the calls of every micro-batch to ``sink_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")
-        append_new(tagged, sink_dir, ["batch_id", "request_id", "window_start"])
-    return _start(receipt_groups(stream), write, checkpoint_dir, available_now)
+        append_batch(call_receipts(batch), sink_dir, batch_id)
+    return _start(stream, write, checkpoint_dir, available_now)
 
 
 def read_receipts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(GROUPS_SCHEMA).parquet(sink_dir)
+    return spark.read.schema(RECEIPTS_SCHEMA).parquet(sink_dir)
 
 
-def retry_summary(groups: DataFrame) -> DataFrame:
+def retry_summary(receipts: DataFrame) -> DataFrame:
     """Per call: client and body of the earliest receipt, first and last
-    receipt times and the number of receipts. The latest emission of each
-    group is final; a call's groups are then folded together."""
-    w = Window.partitionBy("request_id", "window_start").orderBy(F.col("batch_id").desc())
-    final = groups.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    return final.groupBy("request_id").agg(
+    receipt times and the number of receipts."""
+    return receipts.groupBy("request_id").agg(
         F.min_by("client_name", "first_received_at").alias("client_name"),
         F.min_by("body", "first_received_at").alias("body"),
         F.min("first_received_at").alias("first_received_at"),
@@ -83,35 +68,25 @@ def retry_summary(groups: DataFrame) -> DataFrame:
 
 def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Price each call once, for its first receipt, with the batch rules.
+    """Price each call once, with the batch rules, for the first receipt of the
+    batch that brings it, and append by receipt date.
 
-    Per micro-batch: the earliest touched group of each request id, minus the
-    ids already priced (the lookup reads only receipt dates from the day
-    before the batch's earliest receipt on), then validation and pricing,
-    appended by receipt date."""
+    The lookup of calls already priced reads only the receipt dates within a day
+    of the batch's own."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        w = Window.partitionBy("request_id").orderBy("first_received_at")
-        cached = (batch.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                       .select("request_id", F.col("first_received_at").alias("received_at"), "body")
-                       .persist())
-        firsts = cached
-        earliest = firsts.agg(F.min("received_at")).collect()[0][0]
-        if earliest is None:
-            cached.unpersist()
-            return
+        calls = call_receipts(batch).select("request_id", F.col("first_received_at").alias("received_at"), "body")
         existing = read_if_exists(spark, sink_dir)
         if existing is not None:
-            since = (earliest - timedelta(days=1)).date()
-            seen = existing.where(F.col("receipt_date") >= F.lit(since)).select("request_id")
-            firsts = firsts.join(seen, "request_id", "left_anti")
-        priced = S.price_calls(firsts, package).withColumn("receipt_date", F.to_date("received_at"))
-        spread = F.pmod(F.xxhash64("request_id"), F.lit(WRITERS_PER_PARTITION))
-        (priced.repartition("receipt_date", spread)
-               .write.mode("append").partitionBy("receipt_date").parquet(sink_dir))
-        cached.unpersist()
-    return _start(receipt_groups(stream), write, checkpoint_dir, available_now)
+            first, last = batch.agg(F.min(utc_date("received_at")), F.max(utc_date("received_at"))).first()
+            if first is not None:
+                day = timedelta(days=1)
+                seen = existing.where(F.col("receipt_date").between(F.lit(first - day), F.lit(last + day)))
+                calls = calls.join(seen.select("request_id"), "request_id", "left_anti")
+        priced = S.price_calls(calls, package).withColumn("receipt_date", utc_date("received_at"))
+        priced.hint("rebalance", "receipt_date").write.mode("append").partitionBy("receipt_date").parquet(sink_dir)
+    return _start(stream, write, checkpoint_dir, available_now)
 
 
 def read_priced(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.parquet(sink_dir).select(*[c.strip().split(" ")[0] for c in PRICED_SCHEMA.split(",")])
+    return spark.read.schema(PRICED_SCHEMA + ", receipt_date date").parquet(sink_dir).drop("receipt_date")
