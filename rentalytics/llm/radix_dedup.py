@@ -36,13 +36,15 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Texts are equal if they are after :func:`normalised`. Of equal texts the row
     with the smallest id stays (null ids last); where an id repeats within a
     group, one of its rows does. An empty table gives an empty result. Other
-    columns are ignored. ``row`` numbers the rows, if the caller has no numbers yet.
+    columns are ignored. ``row`` holds the row numbers of a table that the caller has
+    stored, which is then read as it is; other rows are numbered and stored first.
     """
-    row = F.monotonically_increasing_id() if row is None else row
+    number = F.monotonically_increasing_id() if row is None else row
     text = normalised(F.col(text_col))
-    rows = stored(docs.select(row.alias("row"), F.col(id_col).alias("doc_id"),
-                              text.alias("text")).withColumn("text_sha256", F.sha2("text", 256))
-                  .withColumn("text", F.encode("text", "UTF-8")), "equal-texts-rows")
+    rows = (docs.select(number.alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"))
+            .withColumn("text_sha256", F.sha2("text", 256)).withColumn("text", F.encode("text", "UTF-8")))
+    if row is None:
+        rows = stored(rows, "equal-texts-rows")
     active, size, done = rows, FIRST_BYTES, []
     while True:
         lead = F.substring(F.col("text"), F.lit(1), F.lit(size))
