@@ -37,8 +37,8 @@ def write_csv(df: DataFrame, path: str, blank_first_header: bool = False,
 def _parse(c: str, dtype: T.DataType):
     text = F.trim(F.col(c))
     value = F.when(~text.isin(*NA_TOKENS), F.col(c))
-    if isinstance(dtype, T.StringType):
-        return value.alias(c)
+    if isinstance(dtype, T.StringType):  # blanks around a text belong to it
+        return F.when(~F.col(c).isin(*NA_TOKENS), F.col(c)).alias(c)
     if isinstance(dtype, T.BooleanType):
         lowered = F.lower(F.trim(value))
         return (F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
@@ -47,9 +47,12 @@ def _parse(c: str, dtype: T.DataType):
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header row against a declared schema (by position)."""
+    """Read CSV files with a header row against a declared schema (by position).
+
+    Quoted texts may hold line breaks, so each file is read by one task.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.option("header", True).option("enforceSchema", True)
+    raw = (spark.read.option("header", True).option("enforceSchema", True).option("multiLine", True)
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .schema(text_schema).csv(path))
     return raw.select(*[_parse(f.name, f.dataType) for f in schema.fields])

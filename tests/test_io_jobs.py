@@ -107,3 +107,11 @@ def test_dashboard_refresh_sections(spark):
                     .agg(F.sum("value")).collect()[0][0]
     overview = D.delay_overview(spark, tables)
     assert hist_n > 0 and hist_n <= overview.collect()[0].total_rentals
+
+
+def test_csv_keeps_blanks_and_line_breaks(spark):
+    from rentalytics.sources.csv_io import read_csv, write_csv
+    rows = [(1, "  "), (2, " NA "), (3, "two\nlines"), (4, "a, b"), (5, None)]
+    frame = spark.createDataFrame(rows, "id long, brand string")
+    folder = write_csv(frame, f"{_fresh('csv-')}/run")
+    assert sorted(tuple(r) for r in read_csv(spark, folder, frame.schema).collect()) == rows
