@@ -76,6 +76,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     row = free_name(docs, "row")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
     gone = equal_texts(numbered, id_col, text_col, F.col(row)).where(~F.col("kept")).select(F.col("row").alias(row))
+    gone = stored(gone, "equal-texts-gone")  # with its size known, Spark moves the texts only if it has to
     return numbered.join(gone, row, "left_anti").drop(row)
 
 

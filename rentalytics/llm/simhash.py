@@ -144,6 +144,7 @@ def keep_one_of_near(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = near_groups(numbered.select(F.struct(F.col(id_col).isNull(), id_col, row).alias("place"), text_col),
                         "place", text_col, words, radius)
     gone = pairs.where("place <> component_id").select(F.col(f"place.{row}").alias(row))
+    gone = stored(gone, "simhash-gone")  # with its size known, Spark moves the texts only if it has to
     return numbered.join(gone, row, "left_anti").drop(row)
 
 
