@@ -35,9 +35,6 @@ SPLIT_SALT = "42"
 SPLIT_BOUND = "33333333"
 # Cross-validation folds come from a second hash with its own salt.
 FOLD_SALT = "cv-folds"
-# A categorical column with more levels than this is refused rather than
-# exploded into thousands of dummy columns.
-MAX_LEVELS = 1000
 
 
 @dataclass(frozen=True)
@@ -58,22 +55,25 @@ class FeatureLayout:
     def names(self) -> list[str]:
         return [name for name, _, _ in self.entries()]
 
-    def feature_columns(self) -> list[Column]:
-        cols = []
-        for _, source, level in self.entries():
-            if level is None:
-                cols.append(F.col(source).cast("double"))
-            else:
-                cols.append(F.when(F.col(source) == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return cols
-
     def vector(self) -> Column:
-        return F.array(*self.feature_columns())
+        """All features in order. A categorical column takes one expression,
+        however many levels it has; null and unknown levels give zeros."""
+        plain = F.array(*[F.col(c).cast("double") for c in (*self.numeric, *self.flags)])
+        return F.concat(plain.cast("array<double>"),
+                        *[dummies(F.col(c), levels) for c, levels in self.levels.items() if len(levels) > 1])
 
     def to_rows(self) -> list[tuple[int, str, str]]:
         return [(i, name, source) for i, (name, source, _) in enumerate(self.entries())]
 
 
+def dummies(value: Column, levels: Sequence[str]) -> Column:
+    """0/1 per level but the first: a 1 put into zeros at the level's place, then
+    the first entry, where null and unknown levels go too, cut off."""
+    place = F.greatest(F.array_position(F.array(*map(F.lit, levels)), value), F.lit(1)).cast("int")
+    others = F.array_repeat(F.lit(0.0), len(levels) - 1)
+    return F.slice(F.array_insert(others, place, F.lit(1.0)), 2, len(levels) - 1)
+
+
 def training_frame(listings: DataFrame) -> DataFrame:
     """Listings with no missing value, repeated whole rows once.
 
@@ -83,25 +83,18 @@ def training_frame(listings: DataFrame) -> DataFrame:
     return drop_incomplete(listings).dropDuplicates(["row_id"])
 
 
-def learn_layout(frame: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES,
-                 max_levels: int = MAX_LEVELS) -> FeatureLayout:
+def learn_layout(frame: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> FeatureLayout:
     """Distinct levels of each categorical column, sorted by code point.
 
-    A distributed ``distinct`` over (column, value) pairs; at most
-    ``max_levels + 1`` values per column are fetched, and more than
-    ``max_levels`` is an error.
+    A distributed ``distinct`` over (column, value) pairs. One value per level
+    is fetched, as many as every encoded row has numbers. Repeated rows change
+    nothing, so they need not be removed before.
     """
     pairs = frame.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in categorical])))
-    distinct = pairs.where(F.col("v").isNotNull()).distinct()
-    limit = (max_levels + 1) * len(categorical)
-    fetched = distinct.limit(limit).collect()
     levels: dict[str, list[str]] = {c: [] for c in categorical}
-    for row in fetched:
+    for row in pairs.where(F.col("v").isNotNull()).distinct().collect():
         levels[row["c"]].append(row["v"])
-    for c, values in levels.items():
-        if len(values) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
     return FeatureLayout(levels={c: tuple(sorted(levels[c])) for c in categorical})
 
 

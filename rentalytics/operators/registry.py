@@ -18,9 +18,6 @@ from ..sources.tables import METRICS_TYPE
 
 METRIC_FIELDS = [f.name for f in METRICS_TYPE.fields]
 TEST_METRICS = ("r2_test", "rmse_test", "mae_test", "mape_test")
-# Registries hold a handful of packages; evaluating more than this many
-# packages in one job is refused rather than fetched to the driver.
-MAX_MODELS = 1000
 
 
 def _metric(name: str) -> Column:
@@ -146,12 +143,9 @@ def linear_prediction(values: list[Column] | Column, intercept: float | None,
     return F.lit(intercept).cast("double") + total
 
 
-def fetch_packages(registry: DataFrame, max_models: int = MAX_MODELS) -> list[LinearPackage]:
-    """Usable packages, ordered by model_id; more than ``max_models`` is refused."""
-    rows = registry.where(usable()).orderBy("model_id").limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} usable packages in the registry")
-    return [LinearPackage.from_row(r) for r in rows]
+def fetch_packages(registry: DataFrame) -> list[LinearPackage]:
+    """All usable packages, ordered by model_id: a few numbers per feature of each."""
+    return [LinearPackage.from_row(r) for r in registry.where(usable()).orderBy("model_id").collect()]
 
 
 def fetch_production(registry: DataFrame) -> tuple[object | None, LinearPackage | None]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from ..operators import features as X
-from ..operators.profiling import find_target
+from ..operators.profiling import drop_incomplete, find_target
 from ..sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings, table_path
 
 
@@ -52,8 +52,8 @@ def training_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_listings(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, X.FeatureLayout]:
-    frame = X.training_frame(labelled_listings(spark, tables_dir))
-    layout = X.learn_layout(frame)
+    listings = labelled_listings(spark, tables_dir)
+    frame, layout = X.training_frame(listings), X.learn_layout(drop_incomplete(listings))
     encoded = X.encode(frame, layout).withColumn("split", X.split_column())
     return encoded, layout
 
@@ -63,22 +63,26 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
 
     The encoded frame feeds the level scan, every scaling statistic and the
     models, so it is persisted once (memory, spilling to disk)."""
-    frame = X.training_frame(labelled_listings(spark, tables_dir))
-    layout = X.learn_layout(frame)
+    listings = labelled_listings(spark, tables_dir)
+    frame, layout = X.training_frame(listings), X.learn_layout(drop_incomplete(listings))
     encoded = X.encode(frame, layout).withColumn("split", X.split_column()) \
                .persist(StorageLevel.MEMORY_AND_DISK)
     stats = X.robust_scale_fit(encoded.where(F.col("split") == "train"), layout)
     return Prepared(frame, layout, encoded, stats, X.ScalingStats.from_frame(stats))
 
 
+def _fetched(stats: DataFrame) -> DataFrame:
+    """A result of one row per feature at most, computed now, so that cached rows can go."""
+    return stats.sparkSession.createDataFrame(stats.collect(), stats.schema)
+
+
 def one_hot_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded, _ = encoded_listings(spark, tables_dir)
     return encoded.select("row_id", "features", "label")
 
 
 def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    frame = X.training_frame(labelled_listings(spark, tables_dir))
-    layout = X.learn_layout(frame)
+    layout = X.learn_layout(drop_incomplete(labelled_listings(spark, tables_dir)))
     return spark.createDataFrame(layout.to_rows(),
                                  "position int, feature_name string, source_column string")
 
@@ -97,16 +101,22 @@ def cv_fold_assignment(spark: SparkSession, tables_dir: str, folds: int = 5) ->
 def robust_scale_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded, layout = encoded_listings(spark, tables_dir)
     encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    return X.robust_scale_fit(encoded.where(F.col("split") == "train"), layout)
+    stats = _fetched(X.robust_scale_fit(encoded.where(F.col("split") == "train"), layout))
+    encoded.unpersist()
+    return stats
 
 
 def robust_scale_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare(spark, tables_dir).scaled()
+    prepared = prepare(spark, tables_dir)
+    prepared.encoded.unpersist()
+    return prepared.scaled()
 
 
 def scaled_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scaled = prepare(spark, tables_dir).scaled()
-    return X.scaled_moments(scaled.where(F.col("split") == "train"))
+    prepared = prepare(spark, tables_dir)
+    moments = _fetched(X.scaled_moments(prepared.scaled().where(F.col("split") == "train")))
+    prepared.encoded.unpersist()
+    return moments
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import functions as F
 
 from rentalytics.operators import features as X
+from rentalytics.operators.evaluation import package_predictions
 from rentalytics.operators.profiling import correlation_matrix, describe_numeric, histogram
 from rentalytics.operators.quantiles import exact_quantiles
+from rentalytics.operators.registry import LinearPackage
 from rentalytics.operators.scoring import final_price
 
 
@@ -66,3 +68,36 @@ def test_final_price_rounds_floors_and_keeps_null(spark):
     out = [r[0] for r in df.select(final_price(F.col("p"))).collect()]
     assert out[0] == 0.0 and out[1] == 138.29 and out[2] is None
     assert out[3] in (0.12, 0.13)
+
+
+def test_column_of_many_levels_is_encoded_whole(spark):
+    df = spark.range(2500).selectExpr("lpad(id % 1250, 4, '0') AS k")
+    layout = X.FeatureLayout(numeric=(), flags=(), levels=X.learn_layout(df, ["k"]).levels)
+    assert len(layout.names) == 1249
+    odd = df.distinct().unionByName(spark.createDataFrame([(None,), ("unknown",)], "k string"))
+    ones = F.filter(F.sequence(F.lit(1), F.size("f")), lambda i: F.element_at("f", i) == 1.0)
+    rows = odd.select("k", layout.vector().alias("f")).select("k", F.size("f").alias("n"), ones.alias("at")).collect()
+    assert len(rows) == 1252 and {r.n for r in rows} == {1249}
+    assert all(r.at == ([int(r.k)] if r.k and r.k.isdigit() and int(r.k) else []) for r in rows)
+
+
+def test_every_package_of_a_large_registry_is_evaluated(spark):
+    cars = spark.createDataFrame([(1, 10.0, "a", True), (2, 20.0, "b", False), (3, None, None, True)],
+                                 "row_id long, power double, brand string, gps boolean")
+    names = ("power", "brand_b", "gps")
+    packages = [LinearPackage(i, f"m{i}", names, (1.0, 0.0, 0.5), (2.0, 1.0, 0.5), float(i), (4.0, 3.0, 1.0))
+                for i in range(1001)]
+    got = {(r.row_id, r.model_id): r.prediction for r in package_predictions(cars, packages, ["row_id"]).collect()}
+    assert len(got) == 3003
+    for i in (0, 500, 1000):
+        assert [got[n, i] for n in (1, 2, 3)] == [i + 18.0 + 1, i + 38.0 + 3 - 1, None]
+
+
+def test_packages_that_cannot_price_give_null(spark):
+    cars = spark.createDataFrame([(1, 10.0)], "row_id long, power double")
+    packages = [LinearPackage(1, "unknown name", ("colour",), (0.0,), (1.0,), 1.0, (1.0,)),
+                LinearPackage(2, "scale of 0", ("power",), (0.0,), (0.0,), 1.0, (1.0,)),
+                LinearPackage(3, "no feature", (), (), (), 7.0, ())]
+    got = {r.model_id: r.prediction for r in package_predictions(cars, packages, ["row_id"]).collect()}
+    assert got == {1: None, 2: None, 3: 7.0}
+    assert package_predictions(cars, [], ["row_id"]).count() == 0
