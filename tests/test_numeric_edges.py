@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from rentalytics.operators import features as X
@@ -22,7 +23,7 @@ def test_quartiles_interpolate_between_order_statistics(spark):
 def test_exact_quantiles_with_a_hot_value_and_groups(spark):
     rows = [("a", 5.0)] * 500 + [("a", float(i)) for i in range(100)] + [("b", 1.0), ("b", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", [0.0, 0.1, 0.5, 1.0], 4).collect()}
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", [0.0, 0.1, 0.5, 1.0]).collect()}
     values = sorted([5.0] * 500 + [float(i) for i in range(100)])
 
     def ref(q):
@@ -52,6 +53,16 @@ def test_histogram_edges(spark):
     assert empty == []
 
 
+def test_exact_quantiles_of_groups_of_every_small_size(spark):
+    groups = {n: [float((i * 7) % 5 if n % 2 else i * i) for i in range(n)] for n in (*range(1, 14), 30_001)}
+    df = spark.createDataFrame([(n, v) for n, values in groups.items() for v in values], "g int, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert len(got) == len(groups) * len(probs)
+    assert all(math.isclose(got[n, q], np.quantile(values, q), abs_tol=1e-9)
+               for n, values in groups.items() for q in probs)
+
+
 def test_dummies_sorted_by_code_point_first_dropped(spark):
     df = spark.createDataFrame([("c",), ("a",), ("b",), (" a",)], "k string")
     layout = X.learn_layout(df, ["k"])
