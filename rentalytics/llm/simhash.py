@@ -74,8 +74,10 @@ def add_simhash(docs: DataFrame, text_col: str = "text", into: str = "simhash",
 def tile_links(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> list[tuple[int, int]]:
     """Links that connect all fingerprints of two tiles which lie within ``radius`` bits."""
     label, links = np.arange(len(b)), []
+    # Of a signed number, numpy counts the bits of the absolute value.
+    bits_a, bits_b = a.view(np.uint64), b.view(np.uint64)
     for at in range(0, len(a), 128):
-        near = np.bitwise_count(a[at:at + 128, None] ^ b[None, :]) <= radius
+        near = np.bitwise_count(bits_a[at:at + 128, None] ^ bits_b[None, :]) <= radius
         for i in np.flatnonzero(near.sum(axis=1) > same):
             labels, first = np.unique(label[near[i]], return_index=True)
             found = np.flatnonzero(near[i])[first]

@@ -98,6 +98,15 @@ def test_near_groups_match_brute_force(docs, texts, empty):
     assert simhash.keep_one_of_near(docs).count() == len(set(group.values()))
 
 
+def test_fingerprints_that_differ_in_the_top_bit_and_others_are_linked(spark):
+    top, base = -2**63, 0x0123456789ABCDEF
+    near = [(base, base ^ top ^ 1), (5 << 40, 5 << 40 ^ top ^ 6)]
+    for a, b in near:
+        assert simhash.tile_links(np.array([a]), np.array([b]), 3, False) == [(a, b)]
+    rows = spark.createDataFrame([(x,) for pair in near for x in pair] + [(base ^ top ^ 0xF0,)], "simhash long")
+    assert {frozenset(r) for r in simhash.near_links(rows).collect()} == {frozenset(pair) for pair in near}
+
+
 def test_fingerprint_bits_are_majorities():
     import xxhash
     hashes = [xxhash.xxh64_intdigest(s, 42) for s in ("a b c", "b c d", "c d e")]
