@@ -1,15 +1,13 @@
-"""A word-pair language model held in a log-frequency Bloom filter.
+"""A word-pair language model whose counts stay in a table.
 
 Counts of words and of neighbouring words are made exactly, by hash slices, from
-every training text. What goes to the workers is a Bloom filter: a count at step
-``n`` of a logarithmic scale is stored as the entries (key, 1) to (key, n), so asking
-for (key, 1), (key, 2) and so on until one is missing gives the count back to within a step.
+every training text. To score texts, each block of them asks the slices for the words
+and pairs that it has, and gets their counts back. No worker holds more than one slice of
+the model, and nothing is left out for the size of a collection.
 Probabilities mix the pair's share of its first word with the word's own share;
-words the filter does not have share the mass of words that were seen once.
+words that training did not have share the mass of words that were seen once.
 
-The filter has a fixed number of bits per entry up to ``FILTER_BYTES``. Where a
-collection has more to store, the rarest pairs and then the rarest words stay out, and are
-scored by the shorter context. Pairs seen once are always left out.
+Pairs seen once are always left out.
 """
 
 from __future__ import annotations
@@ -19,6 +17,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +25,8 @@ from rentalytics.llm.store import read_table, runs_in_workers, stored
 
 END = b"\n"  # no word holds white space, so this stands for the end of a text
 TOKENS_AT_ONCE = 2_000_000
-FILTER_BYTES, BITS_AN_ENTRY, PROBES = 32 << 20, 12, 5
-LOG_STEP = np.log(1.5)
-LEAST_WORD, LEAST_PAIR = 1, 2
+LEAST_PAIR = 2
 PAIR_WEIGHT = 0.1
-#: At most so many of the most frequent words go to every worker with their exact counts. Others, and
-#: longer ones, are joined.
-COMMON_WORDS, COMMON_BYTES = 1 << 18, 64
 
 
 class Words(dict):
@@ -62,20 +56,18 @@ def mix(a: np.ndarray, b) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
-    """The slice of each key; larger keys are never in an earlier slice."""
-    return ((keys >> np.uint64(40)) * np.uint64(slices) >> np.uint64(24)).astype(np.int64)
+def planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all 64-bit numbers, then the second ones and so on, which compress well."""
+    return numbers.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T.tobytes() if len(numbers) else b""
 
 
-def step_of(counts: np.ndarray, least: int) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / least) / LOG_STEP + 1e-9).astype(np.int64)
+def from_planes(data: bytes, kind=np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def count_at(steps: np.ndarray, least: int) -> np.ndarray:
-    """A count in the middle of each step's range; 0 for step 0."""
-    low = np.ceil(least * np.exp(LOG_STEP * (steps - 1)) - 1e-6)
-    high = np.maximum(low, np.ceil(least * np.exp(LOG_STEP * steps) - 1e-6) - 1)
-    return np.where(steps > 0, np.sqrt(low * high), 0)
+def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
+    """The slice of each key; larger keys are never in an earlier slice."""
+    return ((keys >> np.uint64(40)) * np.uint64(slices) >> np.uint64(24)).astype(np.int64)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -103,8 +95,8 @@ def count_ngrams(texts: DataFrame, slices: int) -> DataFrame:
         pairs, times = pairs[several][by_hash], times[several][by_hash]
         single_cuts = np.searchsorted(slice_of(single, slices), np.arange(slices + 1))
         pair_cuts = np.searchsorted(slice_of(pairs, slices), np.arange(slices + 1))
-        rows = [(s, b" ".join(names[a:b]), seen[a:b].tobytes(), single[c:d].tobytes(), pairs[e:f].tobytes(),
-                 times[e:f].tobytes())
+        rows = [(s, b" ".join(names[a:b]), seen[a:b].tobytes(), planes(single[c:d].view(np.int64)),
+                 planes(pairs[e:f].view(np.int64)), planes(times[e:f]))
                 for s, a, b, c, d, e, f in zip(range(slices), word_cuts, word_cuts[1:], single_cuts, single_cuts[1:],
                                                pair_cuts, pair_cuts[1:])]
         return pa.RecordBatch.from_arrays(
@@ -130,10 +122,9 @@ def count_ngrams(texts: DataFrame, slices: int) -> DataFrame:
                 # The end is a line end, so only spaces part the words.
                 words.update(dict(zip(names.split(b" "), np.frombuffer(counts, np.int64).tolist())))
         numbers = np.fromiter(words.values(), np.int64, len(words))
-        single = np.frombuffer(b"".join(frame["single"]), np.uint64)
-        keys = np.concatenate([single, np.frombuffer(b"".join(frame["pairs"]), np.uint64)])
-        times = np.concatenate([np.ones(len(single), np.int64),
-                                np.frombuffer(b"".join(frame["pair_counts"]), np.int64)])
+        single = np.concatenate([from_planes(x, np.uint64) for x in frame["single"]])
+        keys = np.concatenate([single, *[from_planes(x, np.uint64) for x in frame["pairs"]]])
+        times = np.concatenate([np.ones(len(single), np.int64), *[from_planes(x) for x in frame["pair_counts"]]])
         order = np.argsort(keys, kind="stable")
         keys, times = keys[order], times[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
@@ -164,168 +155,129 @@ def word_counts(ngrams: DataFrame) -> DataFrame:
     return ngrams.select("words", "word_counts").mapInArrow(unfold, "word binary, n long")
 
 
-class CountFilter:
-    """A log-frequency Bloom filter; each slice of the hash space has a block of its own."""
-
-    def __init__(self, slices: int, block_bits: int, least_word: int, least_pair: int, blocks: bytes = b""):
-        self.slices, self.block_bits, self.blocks = slices, block_bits, blocks
-        self.least_word, self.least_pair = least_word, least_pair
-
-    def places(self, keys: np.ndarray, steps, probe: int) -> np.ndarray:
-        """Bits within the block for one probe of the entries (key, step)."""
-        hashed = mix(keys, np.asarray(steps, np.uint64) * np.uint64(PROBES) + np.uint64(probe))
-        return ((hashed >> np.uint64(32)) * np.uint64(self.block_bits) >> np.uint64(32)).astype(np.int64)
-
-    def block(self, keys: np.ndarray, steps: np.ndarray) -> bytes:
-        """The bits of one slice, for all steps of its keys."""
-        bits = np.zeros(self.block_bits, bool)
-        every = np.repeat(keys, steps)
-        step = np.arange(len(every)) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-        for probe in range(PROBES):
-            bits[self.places(every, step, probe)] = True
-        return np.packbits(bits, bitorder="little").tobytes()
-
-    def steps(self, keys: np.ndarray) -> np.ndarray:
-        """How many steps of each key are there, asked one after the other."""
-        blocks = np.frombuffer(self.blocks, np.uint8)
-        found, asked = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        start = slice_of(keys, self.slices) * self.block_bits
-        step = 0
-        while len(asked):
-            step += 1
-            for probe in range(PROBES):
-                at = start[asked] + self.places(keys[asked], step, probe)
-                asked = asked[blocks[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0]
-            found[asked] = step
-        return found
-
-
-def count_sizes(ngrams: DataFrame) -> list:
-    """By kind and power of two of the count: how many types, tokens and entries in a filter.
-
-    At most 64 rows of either kind, whatever the size of the collection.
-    """
-    def tally(frames):
-        for frame in frames:
-            for what, column in (("pair", "pair_counts"), ("word", "word_counts")):
-                counts = np.frombuffer(b"".join(frame[column]), np.int64)
-                power = np.floor(np.log2(np.maximum(counts, 1))).astype(int)
-                for p in np.unique(power):
-                    some = counts[power == p]
-                    yield pd.DataFrame({"what": [what], "power": [int(p)], "types": [len(some)],
-                                        "tokens": [int(some.sum())], "entries": [int(step_of(some, 1).sum())]})
-
-    return (ngrams.select("pair_counts", "word_counts")
-            .mapInPandas(tally, "what string, power int, types long, tokens long, entries long")
-            .groupBy("what", "power").agg(*[F.sum(c).alias(c) for c in ("types", "tokens", "entries")])
-            .orderBy("what", "power").collect())
-
-
-def build_filter(ngrams: DataFrame, slices: int, sizes: list) -> tuple[CountFilter, int]:
-    """The filter over stored counts, and the number of tokens of words it has."""
-    def keys_of(row, what: str) -> np.ndarray:
-        import xxhash
-        if what == "pair":
-            return np.frombuffer(row["pairs"], np.uint64)
-        words = row["words"].split(b" ") if row["word_counts"] else []
-        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-
-    # The rarest pairs stay out first, then the rarest words.
-    least, total = {"word": LEAST_WORD, "pair": LEAST_PAIR}, sum(r["entries"] for r in sizes)
-    for row in sizes:
-        if total * BITS_AN_ENTRY > FILTER_BYTES * 8:
-            total -= row["entries"]
-            least[row["what"]] = 2 << row["power"]
-    block = -(-max(total, 64 * slices) * BITS_AN_ENTRY // slices // 8) * 8
-    counts = CountFilter(slices, block, least["word"], least["pair"])
-    known = sum(r["tokens"] for r in sizes if r["what"] == "word" and 1 << r["power"] >= least["word"])
-
-    def fill(frames):
-        for frame in frames:
-            for _, row in frame.iterrows():
-                keys, steps = [], []
-                for what, column in (("pair", "pair_counts"), ("word", "word_counts")):
-                    n = np.frombuffer(row[column], np.int64)
-                    keys.append(keys_of(row, what)[n >= least[what]])
-                    steps.append(step_of(n[n >= least[what]], least[what]))
-                yield pd.DataFrame({"slice": [row["slice"]],
-                                    "block": [counts.block(np.concatenate(keys), np.concatenate(steps))]})
-
-    # All blocks together have at most FILTER_BYTES.
-    filled = ngrams.drop("tokens", "types", "once").mapInPandas(fill, "slice int, block binary").toPandas()
-    have = dict(zip(filled["slice"], filled["block"]))
-    counts.blocks = b"".join(have.get(s, bytes(block // 8)) for s in range(slices))
-    return counts, known
+def number_blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks: ``doc_ids``, ``lengths``, the different ``words`` and the ``tokens`` as their numbers."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def number(batches):
+        def block_of(ids: list, words: Words, tokens: list[np.ndarray]):
+            row = (block, ids, planes(np.array([len(t) for t in tokens])), b" ".join(words),
+                   planes(np.concatenate(tokens)))
+            kinds = [pa.int64(), pa.list_(id_type), *[pa.binary()] * 3]
+            return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
+                                              ["block", "doc_ids", "lengths", "words", "tokens"])
+
+        block, ids, words, tokens, held = TaskContext.get().partitionId() << 32, [], Words(), [], 0
+        for batch in batches:
+            id_type = batch.column(0).type
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                ids.append(doc_id.as_py())
+                tokens.append(words.number(text.as_py()))
+                held += len(tokens[-1])
+                if held >= TOKENS_AT_ONCE:
+                    yield block_of(ids, words, tokens)
+                    block, ids, words, tokens, held = block + 1, [], Words(), [], 0
+        if held:
+            yield block_of(ids, words, tokens)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        number, f"block long, doc_ids array<{kind}>, lengths binary, words binary, tokens binary")
+
+
+def keys_of(words: list[bytes], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a block's words and of its different pairs, and which pair ends at each token."""
+    import xxhash
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    codes, place = np.unique(np.append(0, tokens[:-1]) << 32 | tokens, return_inverse=True)
+    return hashes, mix(hashes[codes >> 32], hashes[codes & 0xFFFFFFFF]), place
+
+
+def counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
+    """The model's counts of each block's words and pairs, by slice and in the order of their hashes."""
+    def ask(batches):
+        for batch in batches:
+            for block, words, tokens in zip(*batch.columns):
+                names = words.as_py().split(b" ")
+                hashes, pairs, _ = keys_of(names, from_planes(tokens.as_py()))
+                order, pairs = np.argsort(hashes, kind="stable"), np.sort(pairs)
+                names = np.array(names, object)[order]
+                word_cuts = np.searchsorted(slice_of(hashes[order], slices), np.arange(slices + 1))
+                pair_cuts = np.searchsorted(slice_of(pairs, slices), np.arange(slices + 1))
+                rows = [(s, block.as_py(), b" ".join(names[a:b]), planes(pairs[c:d].view(np.int64)))
+                        for s, a, b, c, d in zip(range(slices), word_cuts, word_cuts[1:], pair_cuts, pair_cuts[1:])]
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
+                                                 ["slice", "block", "words", "pairs"])
+
+    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+        count_of, keys, times = {}, np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for row in model.to_pylist():  # one row, or none
+            if row["word_counts"]:
+                count_of = dict(zip(row["words"].split(b" "), np.frombuffer(row["word_counts"], np.int64).tolist()))
+            keys, times = np.frombuffer(row["pairs"], np.uint64), np.frombuffer(row["pair_counts"], np.int64)
+        found = []
+        for part, block, words, pairs in zip(*(asked.column(c) for c in ("slice", "block", "words", "pairs"))):
+            names = words.as_py().split(b" ") if words.as_py() else []
+            pairs = from_planes(pairs.as_py(), np.uint64)
+            place = np.searchsorted(keys, pairs)
+            has = place < len(keys)
+            has[has] = keys[place[has]] == pairs[has]
+            counts = np.zeros(len(pairs), np.int64)
+            counts[has] = times[place[has]]
+            found.append((part.as_py(), block.as_py(), planes(np.array([count_of.get(w, 0) for w in names], np.int64)),
+                          planes(counts)))
+        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*found) if found else [()] * 4, kinds)],
+                                    ["slice", "block", "word_counts", "pair_counts"])
+
+    asked = blocks.select("block", "words", "tokens").mapInArrow(
+        ask, "slice int, block long, words binary, pairs binary")
+    return asked.groupBy("slice").cogroup(
+        ngrams.select("slice", "words", "word_counts", "pairs", "pair_counts").groupBy("slice")).applyInArrow(
+        answer, "slice int, block long, word_counts binary, pair_counts binary")
 
 
 def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
-    """Score every text; ``docs`` has ``row``, ``doc_id`` and ``text`` and is read once.
+    """Score every text; ``docs`` has ``doc_id`` and ``text`` and is read once.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (exact word counts, 0.1 added to each) and ``score``, the log10
     probability by the model. Null texts are empty: only their end is scored. Without
     training texts all words are unknown.
     """
-    sc = docs.sparkSession.sparkContext
     total = ngrams.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "once")]).first()
     n, types = total["tokens"], total["types"]
-    sizes = count_sizes(ngrams)
-    counts, in_filter = build_filter(ngrams, slices, sizes)
-    unknown = min(0.5, (n - in_filter + total["once"] + 1) / (n + 1))
-    frequent, types_left = 1, COMMON_WORDS
-    for row in reversed([r for r in sizes if r["what"] == "word"]):
-        types_left -= row["types"]
-        if types_left < 0:
-            frequent = 2 << row["power"]
-            break
-    common = word_counts(ngrams).where((F.col("n") >= frequent) & (F.octet_length("word") <= COMMON_BYTES)).toPandas()
-    sent = sc.broadcast((counts, {bytes(w): c for w, c in zip(common["word"], common["n"].tolist())}))
-    del common
+    unknown = min(0.5, (total["once"] + 1) / (n + 1))
     whole = n + 0.1 * (types + 1)
 
-    def run(batches):
-        model, common = sent.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some, words = batch.slice(at, 1000), Words()
-                tokens = [words.number(t.as_py()) for t in some.column("text")]
-                ends = np.cumsum([len(t) for t in tokens])
-                starts = ends - [len(t) for t in tokens]
-                flat = np.concatenate([np.zeros(1, np.uint64), *tokens])
-                hashes = words.hashes()
-                seen = count_at(model.steps(hashes), model.least_word)
-                share = np.where(seen > 0, (1 - unknown) * seen / max(n, 1), unknown)
-                codes, place = np.unique(flat[:-1] << np.uint64(32) | flat[1:], return_inverse=True)
-                left, right = (codes >> np.uint64(32)).astype(int), (codes & np.uint64(0xFFFFFFFF)).astype(int)
-                pairs = count_at(model.steps(mix(hashes[left], hashes[right])), model.least_pair)
-                after = np.minimum(1, pairs / np.maximum(seen[left], 1)) * (seen[left] > 0) * (seen[right] > 0)
-                logs = np.log10(np.where(seen[left] > 0, (1 - PAIR_WEIGHT) * share[right] + PAIR_WEIGHT * after,
-                                         share[right]))[place]
-                exact = np.fromiter((common.get(w, -1) for w in words), np.int64, len(words))
-                flat = flat[1:].astype(np.int64)
-                base = np.where(exact >= 0, np.log10((np.maximum(exact, 0) + 0.1) / whole), 0)[flat]
-                rare = np.flatnonzero(exact[flat] < 0)
-                names = np.array(list(words), object)
-                lists = pa.ListArray.from_arrays(
-                    np.append(np.searchsorted(rare, starts), len(rare)).astype(np.int32),
-                    pa.array(names[flat[rare]], pa.binary()))
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("row"), some.column("doc_id"), pa.array((ends - starts).astype(np.int64)),
-                     pa.array(np.add.reduceat((exact >= 0)[flat].astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts)), lists],
-                    ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        def counts(what: str, keys: np.ndarray) -> np.ndarray:
+            have = np.zeros(len(keys), np.int64)
+            found = [from_planes(x.as_py()) for x in answers.column(what)]
+            have[np.argsort(keys, kind="stable")] = np.concatenate(found)
+            return have
+
+        answers = answers.sort_by("slice")
+        lengths, right = (from_planes(texts.column(c)[0].as_py()) for c in ("lengths", "tokens"))
+        starts, left = np.cumsum(lengths) - lengths, np.append(0, right[:-1])
+        hashes, pairs, place = keys_of(texts.column("words")[0].as_py().split(b" "), right)
+        seen = counts("word_counts", hashes)
+        after = counts("pair_counts", pairs)[place] / np.maximum(seen[left], 1)
+        share = np.where(seen > 0, (1 - unknown) * seen / max(n, 1), unknown)
+        logs = np.log10(np.where(seen[left] > 0, (1 - PAIR_WEIGHT) * share[right] + PAIR_WEIGHT * after, share[right]))
+        base = np.log10((seen + 0.1) / whole)[right]
+        return pa.Table.from_arrays(
+            [texts.column("doc_ids").combine_chunks().flatten(), pa.array(lengths),
+             pa.array(np.add.reduceat((seen > 0)[right].astype(np.int64), starts)),
+             pa.array(np.full(len(lengths), n, np.int64)),
+             pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts))],
+            ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(docs.select("row", "doc_id", "text").mapInArrow(
-        run, f"row long, doc_id {kind}, n_tokens long, n_known long, base_score double, score double, "
-             "rare array<binary>"), "language-model-scores")
-    words = scored.select("row", F.explode("rare").alias("word"))
-    found = words.join(stored(word_counts(ngrams), "word-counts"), "word", "left").groupBy("row").agg(
-        F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / F.lit(whole))).alias("rest"))
-    return scored.join(found, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score")
+    blocks = stored(number_blocks(docs), "language-model-texts")
+    answers = counts_for_blocks(blocks, ngrams, slices)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +285,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ngrams = stored(count_ngrams(docs.where(~is_held_out(F.col("doc_id"))).select("text"), slices), "ngram-counts")
-    scored = score_texts(docs.withColumn("row", F.monotonically_increasing_id()), ngrams, slices)
+    scored = score_texts(docs, ngrams, slices)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
 

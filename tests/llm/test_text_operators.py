@@ -227,6 +227,16 @@ def test_language_model_counts_exactly_and_prefers_seen_pairs(spark):
     assert found[5].base_score == pytest.approx(sum(np.log10((c + 0.1) / 10.4) for c in (3, 3, 4)))
 
 
+def test_language_model_scores_by_exact_counts(spark):
+    rows = spark.createDataFrame([("a b " * 7 + "c",), ("a c",)], "text string")
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    found = language_model.score_texts(docs, language_model.count_ngrams(rows, 8).persist(), 8).first()
+    counts, pairs, n = {"a": 8, "b": 7, "\n": 2}, {"\na": 2, "ab": 7, "b\n": 0}, 19
+    unseen = 1 / 20  # no word was seen once
+    expected = sum(np.log10(0.9 * (1 - unseen) * counts[p[1]] / n + 0.1 * pairs[p] / counts[p[0]]) for p in pairs)
+    assert found.score == pytest.approx(expected)
+
+
 def test_pipeline_on_made_up_documents(spark, tmp_path):
     frame(spark, made_up(40)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i * 3, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(
