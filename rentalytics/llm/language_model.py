@@ -5,7 +5,9 @@ every training text. To score texts, each block of them asks the slices for the
 and pairs that it has, and gets their counts back. No worker holds more than one slice of
 the model, and nothing is left out for the size of a collection.
 Probabilities mix the pair's share of its first word with the word's own share;
-words that training did not have share the mass of words that were seen once.
+a part as large as that of the words seen once is shared evenly by all words, seen and
+unseen. As many unseen words are expected as were seen once, so one of them is always
+less likely than any seen word.
 
 Pairs seen once are always left out.
 """
@@ -248,6 +250,7 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
     total = ngrams.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "once")]).first()
     n, types = total["tokens"], total["types"]
     unknown = min(0.5, (total["once"] + 1) / (n + 1))
+    even = unknown / (types + total["once"] + 1)
     whole = n + 0.1 * (types + 1)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -263,7 +266,7 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
         hashes, pairs, place = keys_of(texts.column("words")[0].as_py().split(b" "), right)
         seen = counts("word_counts", hashes)
         after = counts("pair_counts", pairs)[place] / np.maximum(seen[left], 1)
-        share = np.where(seen > 0, (1 - unknown) * seen / max(n, 1), unknown)
+        share = (1 - unknown) * seen / max(n, 1) + even
         logs = np.log10(np.where(seen[left] > 0, (1 - PAIR_WEIGHT) * share[right] + PAIR_WEIGHT * after, share[right]))
         base = np.log10((seen + 0.1) / whole)[right]
         return pa.Table.from_arrays(

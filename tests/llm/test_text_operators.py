@@ -232,11 +232,19 @@ def test_language_model_scores_by_exact_counts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     found = language_model.score_texts(docs, language_model.count_ngrams(rows, 8).persist(), 8).first()
     counts, pairs, n = {"a": 8, "b": 7, "\n": 2}, {"\na": 2, "ab": 7, "b\n": 0}, 19
-    unseen = 1 / 20  # no word was seen once
-    expected = sum(np.log10(0.9 * (1 - unseen) * counts[p[1]] / n + 0.1 * pairs[p] / counts[p[0]]) for p in pairs)
+    unseen = 1 / 20  # no word was seen once; four are seen, and one more is expected
+    expected = sum(np.log10(0.9 * ((1 - unseen) * counts[p[1]] / n + unseen / 5) + 0.1 * pairs[p] / counts[p[0]]) for p in pairs)
     assert found.score == pytest.approx(expected)
 
 
+def test_unknown_words_are_less_likely_than_rare_ones(spark):
+    rows = spark.createDataFrame([("the cat " * 20 + "rare seldom scarce",)], "text string")
+    docs = spark.createDataFrame([(1, "scarce rare seldom"), (2, "qx zv jk")], "doc_id long, text string")
+    found = language_model.score_texts(docs, language_model.count_ngrams(rows, 8).persist(), 8).collect()
+    score = {r.doc_id: r.score for r in found}
+    assert score[2] < score[1] < 0
+
+
 def test_pipeline_on_made_up_documents(spark, tmp_path):
     frame(spark, made_up(40)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i * 3, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(
