@@ -4,7 +4,8 @@ A client retry repeats a call's ``request_id`` and body within ten minutes of
 the first receipt. Files may arrive in any order, so nothing is dropped for being
 late: each micro-batch is reduced to one row per call and appended, and readers
 fold a call's rows together. Pricing looks up which of a batch's calls are priced
-already, among the receipt dates that a retry can reach. A batch that is replayed after
+already, among the receipt dates that a retry can reach; a call whose first receipt
+arrives after a retry is priced again for it, and readers take the earliest. A batch that is replayed after
 a failure adds nothing to either sink.
 """
 
@@ -68,8 +69,8 @@ def retry_summary(receipts: DataFrame) -> DataFrame:
 
 def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: str,
                   checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Price each call once, with the batch rules, for the first receipt of the
-    batch that brings it, and append by receipt date.
+    """Price each call, with the batch rules, for the first receipt of the batch that
+    brings it, and append by receipt date unless it is priced for as early a receipt.
 
     The lookup of calls already priced reads only the receipt dates within a day
     of the batch's own."""
@@ -82,11 +83,16 @@ def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: st
             if first is not None:
                 day = timedelta(days=1)
                 seen = existing.where(F.col("receipt_date").between(F.lit(first - day), F.lit(last + day)))
-                calls = calls.join(seen.select("request_id"), "request_id", "left_anti")
+                seen = seen.select("request_id", F.col("received_at").alias("priced_at"))
+                calls = calls.join(seen, (calls["request_id"] == seen["request_id"])
+                                   & (seen["priced_at"] <= calls["received_at"]), "left_anti")
         priced = S.price_calls(calls, package).withColumn("receipt_date", utc_date("received_at"))
         priced.hint("rebalance", "receipt_date").write.mode("append").partitionBy("receipt_date").parquet(sink_dir)
     return _start(stream, write, checkpoint_dir, available_now)
 
 
 def read_priced(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return spark.read.schema(PRICED_SCHEMA + ", receipt_date date").parquet(sink_dir).drop("receipt_date")
+    """One row per call: that of its earliest receipt."""
+    priced = spark.read.schema(PRICED_SCHEMA + ", receipt_date date").parquet(sink_dir).drop("receipt_date")
+    order = F.struct(F.col("received_at").isNull(), "received_at")
+    return priced.groupBy("request_id").agg(F.min_by(F.struct(*priced.columns), order).alias("call")).select("call.*")

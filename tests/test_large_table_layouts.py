@@ -50,8 +50,26 @@ def test_calls_that_arrive_newest_first_are_all_priced_once(spark):
     stream = spark.readStream.schema(PRICE_REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
     for checkpoint in ("a", "b"):  # the second run replays everything
         QS.start_pricing(stream, package, f"{work}/priced", f"{work}/{checkpoint}").awaitTermination()
-        ids = [r.request_id for r in QS.read_priced(spark, f"{work}/priced").select("request_id").collect()]
-        assert sorted(ids) == sorted(set(rows["request_id"].tolist()))
+        found = QS.read_priced(spark, f"{work}/priced").select("request_id", "received_at").toPandas()
+        assert sorted(found["request_id"]) == sorted(set(rows["request_id"].tolist()))
+        first = rows.groupby("request_id")["received_at"].min()
+        assert (found.set_index("request_id")["received_at"].sort_index() == first.sort_index()).all()
+
+
+def test_a_call_is_priced_for_its_first_receipt_even_if_a_retry_arrives_before(spark):
+    tables, work = data_dir("sf0.001"), tempfile.mkdtemp(prefix="retry-first-")
+    os.makedirs(f"{work}/in")
+    call = read_price_requests(spark, tables).orderBy("received_at").limit(1).toPandas()
+    call = call.astype({"received_at": "datetime64[us]", "sent_at": "datetime64[us]"})
+    first = call["received_at"].iloc[0]
+    for i, minutes in enumerate((5, 0, 3)):
+        path = f"{work}/in/{i}.parquet"
+        call.assign(received_at=first + np.timedelta64(minutes, "m")).to_parquet(path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    _, package = R.fetch_production(read_model_registry(spark, tables))
+    stream = spark.readStream.schema(PRICE_REQUESTS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+    QS.start_pricing(stream, package, f"{work}/priced", f"{work}/checkpoint").awaitTermination()
+    assert QS.read_priced(spark, f"{work}/priced").toPandas()["received_at"].tolist() == [first]
 
 
 def test_landing_again_in_another_time_zone_adds_nothing(spark):
