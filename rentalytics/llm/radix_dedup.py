@@ -1,8 +1,9 @@
 """Exact duplicates by distributed radix partitioning on the texts' own bytes.
 
 Texts are split by their leading bytes, from the most significant on. A text
-alone in its group is unique and is done. Where all bytes of a text are used up
-the rest of its group equals it, and it is done as well. The others go on to the
+alone in its group is unique and is done. Texts that end within these bytes are
+grouped apart from longer ones that begin with them, so the rest of their group
+equals them, and they are done as well. The others go on to the
 next level, which looks at 16 times as many bytes. Texts are compared as they
 are; no digest decides equality.
 
@@ -48,18 +49,18 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     active, size, done = rows, FIRST_BYTES, []
     while True:
         lead = F.substring(F.col("text"), F.lit(1), F.lit(size))
+        ended = F.octet_length("text") <= size
         order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-        groups = (active.groupBy(lead.alias("lead")).agg(F.count("*").alias("n"), F.min(order).alias("first"))
-                  .where("n > 1"))
+        groups = (active.groupBy(lead.alias("lead"), ended.alias("ended"))
+                  .agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1"))
         groups = stored(groups, "equal-texts-groups")
         # A row moves as its leading bytes and the rest. Merging at every size keeps the cost of a
         # level in proportion, and lets Spark split a hot group.
-        split = active.select("row", "doc_id", "text_sha256", lead.alias("lead"), F.substring(
-            F.col("text"), F.lit(size + 1), F.lit(2**31 - 1)).alias("rest"))
-        ended = F.octet_length("rest") == 0
-        found = split.join(groups.hint("merge"), "lead", "left").select(
+        split = active.select("row", "doc_id", "text_sha256", lead.alias("lead"), ended.alias("ended"),
+                              F.substring(F.col("text"), F.lit(size + 1), F.lit(2**31 - 1)).alias("rest"))
+        found = split.join(groups.hint("merge"), ["lead", "ended"], "left").select(
             "row", "doc_id", "text_sha256",
-            F.when(F.col("n").isNotNull() & ~ended, F.concat("lead", "rest")).alias("text"),
+            F.when(F.col("n").isNotNull() & ~F.col("ended"), F.concat("lead", "rest")).alias("text"),
             F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
             F.when(F.col("n").isNull(), F.lit(1)).otherwise(F.col("n")).cast("long").alias("group_size"),
             F.when(F.col("n").isNull(), F.lit(True)).otherwise(F.col("first.row") == F.col("row")).alias("kept"))

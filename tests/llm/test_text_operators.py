@@ -84,6 +84,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert kept.columns == ["doc_id", "text", "row"]
 
 
+def test_texts_that_end_where_a_level_does_are_not_copies_of_longer_ones(spark):
+    texts = [(x * size + more) for x, size in (("a", 32), ("b", 512)) for more in (" and more", " and more", "", "")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in radix_dedup.equal_texts(rows).collect()}
+    assert found == {i: (i - i % 2, 2, i % 2 == 0) for i in range(8)}
+    assert sorted(r.doc_id for r in radix_dedup.drop_copies(rows).collect()) == [0, 2, 4, 6]
+
+
 def test_near_groups_match_brute_force(docs, texts, empty):
     ids = sorted(texts)
     prints = np.array([simhash.text_simhash(texts[i]) for i in ids], np.uint64)
