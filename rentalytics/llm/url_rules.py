@@ -2,8 +2,8 @@
 
 A list of rules can be long while a URL meets few of them. Each rule is filed
 under the one of its literal tokens that is rarest among the URLs at hand; the
-tokens of a URL then fetch the few rules that can match it, and only those run
-their regular expression. All of it is column expressions: the index is one
+tokens of a URL, in any case, then fetch the few rules that can match it, and only
+those run their regular expression. All of it is column expressions: the index is one
 constant of the plan (rules are configuration, so its size does not follow the
 data), and judging a URL needs no shuffle.
 """
@@ -52,7 +52,7 @@ def word_rule(verdict: str, *words: str) -> UrlRule:
     """A rule for URLs with these words in a row, anywhere in host or path, in any case of ASCII."""
     gap = "[^A-Za-z0-9]+"
     return UrlRule("-".join(words), verdict,
-                   f"(?<![A-Za-z0-9]){gap.join(words)}(?![A-Za-z0-9])", words, 0)
+                   f"(?i)(?<![A-Za-z0-9]){gap.join(words)}(?![A-Za-z0-9])", words, 0)
 
 
 # Words of hosts and paths that mark gambling, adult, spam and piracy sites.
@@ -72,10 +72,14 @@ SITE_RULES = [
 ]
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://``, up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return ascii_lower(host)
 
 
 def url_path(url: Column) -> Column:
@@ -85,7 +89,7 @@ def url_path(url: Column) -> Column:
 
 def token_counts(urls: DataFrame, target: Column, tokens: Sequence[str]) -> dict[str, int]:
     """How many URLs hold each of the rules' tokens: one row per token reaches the driver."""
-    found = F.explode(F.array_distinct(F.regexp_extract_all(target, F.lit(TOKEN), F.lit(0))))
+    found = F.explode(F.array_distinct(F.regexp_extract_all(ascii_lower(target), F.lit(TOKEN), F.lit(0))))
     rows = (urls.select(found.alias("token")).where(F.col("token").isin(list(tokens)))
             .groupBy("token").count().collect())
     return {r["token"]: r["count"] for r in rows}
@@ -98,7 +102,7 @@ def rule_index(rules: Sequence[UrlRule], counts: dict[str, int]) -> tuple[Column
     for rule in rules:
         if not rule.tokens:
             raise ValueError(f"rule {rule.name!r} has no whole literal token to be found by")
-        token = min(rule.tokens, key=lambda t: (counts.get(t, 0), t))
+        token = min(map(str.lower, rule.tokens), key=lambda t: (counts.get(t, 0), t))
         buckets[zlib.crc32(token.encode()) % size].append(
             {"token": token, "pattern": rule.pattern, "rank": rule.rank, "name": rule.name,
              "verdict": rule.verdict})
@@ -118,10 +122,10 @@ def judge_urls(urls: DataFrame, rules: Sequence[UrlRule] = tuple(SITE_RULES),
     """
     target = F.concat(url_host(F.col(url_col)), url_path(F.col(url_col)))
     known = [*rules, *defaults]
-    index, size = rule_index(known, token_counts(urls, target, sorted({t for r in known for t in r.tokens})))
+    index, size = rule_index(known, token_counts(urls, target, sorted({t.lower() for r in known for t in r.tokens})))
     site_names = [r.name for r in rules]
     text, best = free_name(urls, "target"), free_name(urls, "best")
-    tokens = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(TOKEN), F.lit(0)))
+    tokens = F.array_distinct(F.regexp_extract_all(ascii_lower(F.col(text)), F.lit(TOKEN), F.lit(0)))
     candidates = F.flatten(F.transform(tokens, lambda t: F.filter(
         F.get(index, (F.crc32(t.cast("binary")) % size).cast("int")), lambda r: r["token"] == t)))
     fitting = F.filter(candidates, lambda r: F.regexp_like(F.col(text), r["pattern"]))

@@ -205,6 +205,8 @@ def test_url_rules(spark):
         "http://a.net/fr/1": ("a.net", "/fr/1", "net/fr/", "block"),
         "http://a.com": ("a.com", "", None, "allow"),
         "http://free-bets.org/x": ("free-bets.org", "/x", None, "block"),
+        "http://x.org/Casino/": ("x.org", "/Casino/", None, "block"),
+        "http://a.net/FR/1": ("a.net", "/FR/1", None, "allow"),
         "http://alphabets.org?u=http://casino.org/": ("alphabets.org", "", None, "allow"),
         "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
