@@ -24,18 +24,19 @@ from pyspark.sql import functions as F
 NUMERIC_ARRAY = r"^ARRAY<(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)>$"
 
 
-# Follows the body in a JSON array, so that a body must be one whole value: the
-# parser itself stops after the first value and ignores what comes behind it.
-AFTER_BODY = "end of body"
-
-
 def parsed(body: str | Column = "body") -> Column:
-    """The body as a variant; null unless it is exactly one JSON value."""
+    """The body as a variant; null unless it is exactly one JSON value.
+
+    The parser stops after the first value and ignores what comes behind it. The
+    body is therefore put into an array before a hash of itself, which no body can
+    hold, and must be all that stands before it.
+    """
     text = F.col(body) if isinstance(body, str) else body
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{AFTER_BODY}"]')))
-    whole = ((F.try_variant_get(pair, "$[1]", "string") == AFTER_BODY)
-             & F.try_variant_get(pair, "$[2]", "variant").isNull())
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    mark = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')))
+    # As an element of an array, the pair is parsed once for both of its uses.
+    return F.get(F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant"))), F.lit(0))
 
 
 def input_vectors(v: Column) -> Column:

@@ -24,11 +24,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (DELAY, GAP, count_where, is_conflict, is_consecutive,
-                                 is_late, normalized_text, pct, segment)
+                                 is_late, normalized_text, pct, segment, utc_date)
 
 # Thresholds (minutes) of the published sweep.
 PUBLISHED_THRESHOLDS = (0, 30, 60, 120, 180, 240, 360, 480, 720)
@@ -345,9 +345,10 @@ __all__ = [
 
 
 def lateness_by_week(df: DataFrame, ts: str = "loaded_at") -> DataFrame:
-    """Per week (Monday start) of ``ts``: rentals, late rentals and late percent,
+    """Per UTC week (Monday start) of ``ts``: rentals, late rentals and late percent,
     consecutive rentals and conflicts, to see whether lateness drifts."""
-    return (df.groupBy(F.date_trunc("week", F.col(ts)).alias("week_start"))
+    week = F.date_trunc("week", utc_date(ts)).alias("week_start")
+    return (df.groupBy(week)
               .agg(F.count(F.lit(1)).alias("rentals"), count_where(is_late()).alias("late"),
                    count_where(is_consecutive()).alias("consecutive"),
                    count_where(is_conflict()).alias("conflicts"))
@@ -392,3 +393,34 @@ def revision_impact(raw: DataFrame) -> DataFrame:
     return agg.select("rentals", "revised", F.inline(rows)).select(
         "metric", "first_seen", "latest", (F.col("latest") - F.col("first_seen")).alias("change"),
         "rentals", "revised")
+
+
+def policy_backtest(df: DataFrame, thresholds: Sequence[int] = PUBLISHED_THRESHOLDS, month: str = "month") -> DataFrame:
+    """Per month but the first: the threshold that was best over all earlier months, what
+    it blocks and solves in this month, and the one that would have been best.
+
+    Rentals are counted once, by month and threshold. Choosing and comparing then takes one
+    row per month. Ties go to the smaller threshold.
+    """
+    monthly = df.groupBy(month).agg(*_policy_aggregates(thresholds))
+    before = Window.orderBy(month).rowsBetween(Window.unboundedPreceding, -1)
+    counts = monthly.select("*", *[F.sum(c).over(before).alias(f"earlier_{c}") for c in monthly.columns if c != month])
+
+    def best(period: str) -> Column:
+        """Place of the threshold with the highest trade-off ratio."""
+        blocked, solved = ([pct(F.col(f"{period}{kind}_{i}"), F.col(f"{period}{total}")) for i in range(len(thresholds))]
+                           for kind, total in (("_blocked", "n_consecutive"), ("_solved", "n_conflicts")))
+        return -F.array_max(F.array(*[F.struct((s / (b + 1.0)).alias("ratio"), F.lit(-i).alias("i"))
+                                      for i, (b, s) in enumerate(zip(blocked, solved))]))["i"]
+
+    def at(values: list[Column], place: str) -> Column:
+        return F.get(F.array(*values), F.col(place))
+
+    chosen = counts.where(F.col("earlier_n_consecutive").isNotNull()).select(
+        "*", best("earlier_").alias("chosen"), best("").alias("hindsight")).select(
+        "*", *[at([F.col(f"_{kind}_{i}") for i in range(len(thresholds))], "chosen").alias(kind) for kind in ("blocked", "solved")])
+    minutes = [F.lit(int(t)) for t in thresholds]
+    return chosen.select(month, at(minutes, "chosen").alias("chosen_min"),
+                         "blocked", pct(F.col("blocked"), F.col("n_consecutive")).alias("blocked_pct"),
+                         "solved", pct(F.col("solved"), F.col("n_conflicts")).alias("solved_pct"),
+                         at(minutes, "hindsight").alias("hindsight_min"))

@@ -113,6 +113,19 @@ def split_column(key: str = "row_id") -> Column:
     return F.when(is_test_row(F.col(key)), F.lit("test")).otherwise(F.lit("train"))
 
 
+def relisted_cars(frame: DataFrame) -> DataFrame:
+    """Listings of a training frame that are equal in all but their ``row_id``, one row per car.
+
+    ``leaks`` marks cars with train and test rows, whose test prices a model has seen.
+    """
+    test = F.count_if(is_test_row(F.col("row_id")))
+    cars = frame.groupBy(*[c for c in frame.columns if c != "row_id"]).agg(
+        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("listings"), test.alias("test_listings"))
+    train = F.col("listings") - F.col("test_listings")
+    return cars.where("listings > 1").select("first_row_id", "listings", train.alias("train_listings"), "test_listings",
+                                             ((train > 0) & (F.col("test_listings") > 0)).alias("leaks"))
+
+
 def fold_column(key: str = "row_id", folds: int = 5) -> Column:
     """Cross-validation fold in ``0..folds-1``, from a hash of the key only."""
     return md5_bucket(F.col(key), FOLD_SALT, folds)

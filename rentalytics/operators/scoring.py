@@ -8,7 +8,7 @@ calls after one shuffle for the first receipt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_vectors as J
@@ -26,13 +26,37 @@ def first_receipts(requests: DataFrame, key: str = "request_id",
                     .where(F.col("_receipt") == 1).drop("_receipt"))
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, however many expressions use them.
+
+    The optimiser copies the expression of a plain column into each of its uses, and
+    does not do so for what a generator returns.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def parse_bodies(calls: DataFrame) -> DataFrame:
+    """Add ``_v``, the parsed body. Of a name that an object repeats, the last value counts."""
+    conf, key = calls.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(key)
+    conf.set(key, "true")  # becomes part of the parsing expression when that is made
+    try:
+        return computed_once(calls, _v=J.parsed("body"))
+    finally:
+        conf.set(key, before)
+
+
 def validate(calls: DataFrame, width: int | None = DEFAULT_WIDTH,
              model_available: bool | None = None) -> DataFrame:
     """Adds ``_v`` (parsed body), ``n_vectors`` and ``reject_reason``."""
-    v = J.parsed("body")
-    with_v = calls.withColumn("_v", v)
-    return with_v.select("*", J.n_vectors(F.col("_v")).alias("n_vectors"),
-                         J.reject_reason(F.col("_v"), width, model_available).alias("reject_reason"))
+    return parse_bodies(calls).select("*", J.n_vectors(F.col("_v")).alias("n_vectors"),
+                                      J.reject_reason(F.col("_v"), width, model_available).alias("reject_reason"))
+
+
+def valid_vectors(calls: DataFrame, width: int) -> DataFrame:
+    """One row per vector of each valid call: the call's columns, ``vector_index`` and ``x``."""
+    valid = validate(calls, width).where(F.col("reject_reason").isNull())
+    return valid.select(*calls.columns, F.posexplode(J.vectors_as_doubles(F.col("_v"))).alias("vector_index", "x"))
 
 
 def request_validation(calls: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -54,20 +78,13 @@ def final_price(p):
     return F.when(p.isNotNull(), F.greatest(F.round(p, 2), F.lit(0.0)))
 
 
-def _predict_vector(x, package: LinearPackage):
-    return package.predict(x)
-
-
 def score_vectors(calls: DataFrame, package: LinearPackage | None) -> DataFrame:
     """Raw prediction per vector of each valid call, keyed by call and position."""
     if package is None:
         return calls.sparkSession.createDataFrame(
             [], "request_id bigint, vector_index int, prediction double")
-    checked = validate(calls, package.width).where(F.col("reject_reason").isNull())
-    vectors = checked.select("request_id", F.posexplode(J.vectors_as_doubles(F.col("_v")))
-                             .alias("vector_index", "_x"))
-    return vectors.select("request_id", F.col("vector_index").cast("int"),
-                          _predict_vector(F.col("_x"), package).alias("prediction"))
+    return valid_vectors(calls.select("request_id", "body"), package.width).select(
+        "request_id", F.col("vector_index").cast("int"), package.predict(F.col("x")).alias("prediction"))
 
 
 def priced_vectors(calls: DataFrame, package: LinearPackage | None) -> DataFrame:
@@ -82,7 +99,7 @@ def price_calls(calls: DataFrame, package: LinearPackage | None) -> DataFrame:
     checked = validate(calls, width, model_available=package is not None)
     if package is not None:
         prices = F.transform(J.vectors_as_doubles(F.col("_v")),
-                             lambda x: final_price(_predict_vector(x, package)))
+                             lambda x: final_price(package.predict(x)))
         prices = F.when(F.col("reject_reason").isNull(), prices)
     else:
         prices = F.lit(None).cast("array<double>")

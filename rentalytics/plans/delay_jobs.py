@@ -11,9 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.columns import utc_date
 from ..operators import delays as D
+from ..operators import late_risk
+from ..operators.chains import conflict_chains
 from ..operators.current import current_rentals, rental_view
+from ..session import stored
 from ..sources.tables import read_rentals
 
 DELAY_COLS = ["rental_id", "car_id", "checkin_type", "delay_at_checkout_in_minutes",
@@ -411,8 +416,6 @@ def dashboard_figures(view: DataFrame, segments: Sequence[str | None] = (), scop
     delay histogram, one threshold in one scope, and the sweep with the best
     threshold. ``view`` is shared by all sections; persist or checkpoint it
     when it is expensive."""
-    from pyspark.sql import functions as F
-
     from ..operators.profiling import histogram
 
     filtered = D.filter_segments(view, segments)
@@ -449,11 +452,9 @@ DELAY_COL = "delay_at_checkout_in_minutes"
 def delay_dashboard_refresh(spark: SparkSession, tables_dir: str,
                             segments: Sequence[str | None] = (), scope: str = "all",
                             t: int = 120) -> DataFrame:
-    """Recompute the dashboard: current rentals are reduced once and
-    checkpointed (lineage cut, reused by every section)."""
-    view = current_view(spark, tables_dir)
-    if spark.sparkContext.getCheckpointDir():
-        view = view.checkpoint()
+    """Recompute the dashboard: current rentals are reduced and written once, and every
+    section reads them."""
+    view = stored(current_view(spark, tables_dir), "delay_dashboard_refresh")
     return dashboard_figures(view, segments, scope, t)
 
 
@@ -507,3 +508,71 @@ UNION ALL SELECT 'mean_late_delay_min', f_mean, l_mean, l_mean - f_mean, rentals
 UNION ALL SELECT 'consecutive_rentals', f_cons::DOUBLE, l_cons::DOUBLE, (l_cons - f_cons)::DOUBLE, rentals, revised FROM a
 UNION ALL SELECT 'conflicts', f_conf::DOUBLE, l_conf::DOUBLE, (l_conf - f_conf)::DOUBLE, rentals, revised FROM a
 """
+
+
+# ---------------------------------------------------------------- chains, risk and the policy over time
+
+def car_conflict_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of conflicts of a car, each caused by the rental before it."""
+    raw = read_rentals(spark, tables_dir).select(*DELAY_COLS, "previous_ended_rental_id")
+    return conflict_chains(current_rentals(raw))
+
+
+CAR_CONFLICT_CHAINS_SQL = """
+WITH RECURSIVE cur AS (
+  SELECT * FROM rentals
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY loaded_at DESC) = 1
+), c AS (
+  SELECT rental_id, car_id, previous_ended_rental_id AS prev, delay_at_checkout_in_minutes AS delay,
+         time_delta_with_previous_rental_in_minutes AS gap
+  FROM cur WHERE delay > 0 AND delay > gap
+), one_way AS (SELECT a.rental_id AS x, b.rental_id AS y FROM c a JOIN c b ON a.prev = b.rental_id AND a.car_id = b.car_id),
+links AS (SELECT x, y FROM one_way UNION SELECT y, x FROM one_way),
+reach(x, y) AS (SELECT rental_id, rental_id FROM c UNION SELECT r.x, l.y FROM reach r JOIN links l ON r.y = l.x),
+label AS (SELECT x AS rental_id, min(y) AS first_rental_id FROM reach GROUP BY x)
+SELECT any_value(car_id) AS car_id, first_rental_id, max(rental_id) AS last_rental_id, count(*) AS rentals,
+       sum(delay) AS total_delay_min, max(delay - gap) AS max_overrun_min
+FROM c JOIN label USING (rental_id) GROUP BY first_rental_id
+"""
+
+
+def policy_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recommended gap, chosen on earlier months and measured on the next."""
+    current = current_rentals(read_rentals(spark, tables_dir).select(*DELAY_COLS))
+    return D.policy_backtest(current.withColumn("month", F.trunc(utc_date("loaded_at"), "month")))
+
+
+POLICY_BACKTEST_SQL = f"""
+WITH cur AS (
+  SELECT * FROM rentals
+  QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY loaded_at DESC) = 1
+), r AS (
+  SELECT CAST(date_trunc('month', loaded_at) AS DATE) AS month, time_delta_with_previous_rental_in_minutes AS gap,
+         coalesce(delay_at_checkout_in_minutes > 0 AND delay_at_checkout_in_minutes > gap, false) AS conflict
+  FROM cur
+), counts AS (
+  SELECT month, t, count(gap) AS n, count(*) FILTER (WHERE conflict) AS c, count(*) FILTER (WHERE gap < t) AS b,
+         count(*) FILTER (WHERE conflict AND gap < t) AS s
+  FROM r CROSS JOIN (SELECT unnest({list(D.PUBLISHED_THRESHOLDS)}) AS t) GROUP BY month, t
+), earlier AS (
+  SELECT *, sum(n) OVER w AS en, sum(c) OVER w AS ec, sum(b) OVER w AS eb, sum(s) OVER w AS es FROM counts
+  WINDOW w AS (PARTITION BY t ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), pcts AS (
+  SELECT *, CASE WHEN n = 0 THEN 0 ELSE 100.0::DOUBLE * b / n END AS bp, CASE WHEN c = 0 THEN 0 ELSE 100.0::DOUBLE * s / c END AS sp,
+         CASE WHEN en = 0 THEN 0 ELSE 100.0::DOUBLE * eb / en END AS ebp, CASE WHEN ec = 0 THEN 0 ELSE 100.0::DOUBLE * es / ec END AS esp
+  FROM earlier WHERE en IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY esp / (ebp + 1) DESC, t) AS chosen,
+         first_value(t) OVER (PARTITION BY month ORDER BY sp / (bp + 1) DESC, t) AS hindsight
+  FROM pcts
+)
+SELECT month, CAST(t AS INTEGER) AS chosen_min, b AS blocked, bp AS blocked_pct, s AS solved, sp AS solved_pct,
+       CAST(hindsight AS INTEGER) AS hindsight_min
+FROM ranked WHERE chosen = 1
+"""
+
+
+def late_return_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of a late return for every held-out rental."""
+    raw = read_rentals(spark, tables_dir).select(*DELAY_COLS, "previous_ended_rental_id")
+    return late_risk.late_return_risk(current_rentals(raw))

@@ -194,3 +194,19 @@ SCALED_MOMENTS_SQL = ENCODED_CELLS_SQL + """
 SELECT count(*) AS n_cells, avg((x - center) / scale) AS mean, stddev_pop((x - center) / scale) AS std
 FROM cells JOIN sc USING (position) WHERE NOT is_test
 """
+
+
+def relisted_cars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars listed under several row ids, and those on both sides of the train/test split."""
+    return X.relisted_cars(X.training_frame(read_car_listings(spark, tables_dir)))
+
+
+_CAR_COLUMNS = ", ".join(c for c in _LISTING_COLUMNS if c != "row_id")
+RELISTED_CARS_SQL = f"""
+WITH tf AS (
+  SELECT DISTINCT * FROM car_listings WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _LISTING_COLUMNS)}
+), s AS (SELECT *, md5('42:' || CAST(row_id AS VARCHAR)) < '33333333' AS test FROM tf)
+SELECT min(row_id) AS first_row_id, count(*) AS listings, count(*) FILTER (WHERE NOT test) AS train_listings,
+       count(*) FILTER (WHERE test) AS test_listings, bool_or(test) AND NOT bool_and(test) AS leaks
+FROM s GROUP BY {_CAR_COLUMNS} HAVING count(*) > 1
+"""

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import call_monitor as C
 from ..operators import registry as R
 from ..operators import scoring as S
-from ..session import new_run_dir
-from ..sources.tables import read_model_registry, read_price_requests
+from ..operators.features import CATEGORICAL_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES, training_frame
+from ..session import new_run_dir, stored
+from ..sources.tables import CAR_LISTINGS_SCHEMA, read_car_listings, read_model_registry, read_price_requests
 
 
 def calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def price_scoring_batch_to(spark: SparkSession, tables_dir: str, out_dir: str) -
     ones with their reason to ``out_dir/rejected`` (the folder must be new)."""
     requests = read_price_requests(spark, tables_dir)
     result = S.price_calls(S.first_receipts(requests), _production(spark, tables_dir))
-    result = result.checkpoint() if spark.sparkContext.getCheckpointDir() else result
+    result = stored(result, "price_scoring_batch")
     result.where("reject_reason IS NULL").write.mode("errorifexists").parquet(f"{out_dir}/priced")
     result.where("reject_reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/priced").unionByName(spark.read.parquet(f"{out_dir}/rejected"))
@@ -56,6 +58,24 @@ def price_scoring_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_scoring_batch_to(spark, tables_dir, new_run_dir(spark, "price_scoring_batch"))
 
 
+def client_reject_trend(spark: SparkSession, tables_dir: str, width: int = S.DEFAULT_WIDTH) -> DataFrame:
+    """Daily reject reasons per client next to the client's earlier days."""
+    return C.client_reject_trend(calls(spark, tables_dir), width)
+
+
+def challenger_shadow_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every other usable package would charge for the calls received so far."""
+    packages = R.fetch_packages(read_model_registry(spark, tables_dir))
+    return C.challenger_prices(calls(spark, tables_dir), _production(spark, tables_dir), packages)
+
+
+def scoring_input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cars that clients ask prices for each month against the listings that models learn from."""
+    row = R.production_model(read_model_registry(spark, tables_dir)).first()
+    return C.input_drift(calls(spark, tables_dir), training_frame(read_car_listings(spark, tables_dir)),
+                         row["feature_names"] if row else [])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _validation_sql(width: str, head: str = "") -> str:
@@ -122,3 +142,58 @@ SELECT request_id, vector_index,
        CASE WHEN prediction IS NOT NULL THEN greatest(round(prediction, 2), 0.0) END AS price
 FROM s
 """
+
+CLIENT_REJECT_TREND_SQL = _validation_sql("56") + """
+, d AS (SELECT client_name, CAST(received_at AS DATE) AS day, reject_reason FROM v),
+days AS (SELECT client_name, day, count(*) AS calls FROM d GROUP BY ALL),
+rejected AS (SELECT client_name, day, reject_reason, count(*) AS rejects FROM d WHERE reject_reason IS NOT NULL GROUP BY ALL)
+SELECT client_name, day, reject_reason, calls, rejects, 100.0::DOUBLE * rejects / calls AS reject_pct,
+       100.0::DOUBLE * coalesce((SELECT sum(o.rejects) FROM rejected o WHERE o.client_name = rejected.client_name AND o.day < rejected.day
+                                 AND o.reject_reason = rejected.reject_reason), 0)
+         / (SELECT sum(o.calls) FROM days o WHERE o.client_name = rejected.client_name AND o.day < rejected.day) AS earlier_pct
+FROM rejected JOIN days USING (client_name, day)
+"""
+
+_FEATURE_VALUES_SQL = _validation_sql("(SELECT len(feature_names) FROM prod)", _PRODUCTION_HEAD) + """
+, e AS (SELECT request_id, client_name, received_at, unnest(vecs) AS vec FROM v WHERE reject_reason IS NULL),
+x AS (SELECT *, list_transform(json_extract(vec, '$[*]'), lambda t: t::DOUBLE) AS xs FROM e)
+"""
+
+CHALLENGER_SHADOW_SCORING_SQL = _FEATURE_VALUES_SQL + """
+, others AS (
+  SELECT m.* FROM model_registry m JOIN u ON m.feature_names = u.feature_names AND m.model_id <> u.model_id
+  WHERE m.intercept IS NOT NULL AND u.intercept IS NOT NULL AND len(m.coefficients) = len(m.feature_names)
+    AND len(m.center) = len(m.feature_names) AND len(m.scale) = len(m.feature_names)
+), prices AS (
+  SELECT o.model_id, client_name,
+         greatest(u.intercept + list_sum(list_transform(range(1, len(xs) + 1),
+           lambda i: u.coefficients[i] * (xs[i] - u.center[i]) / u.scale[i])), 0) AS was,
+         greatest(o.intercept + list_sum(list_transform(range(1, len(xs) + 1),
+           lambda i: o.coefficients[i] * (xs[i] - o.center[i]) / o.scale[i])), 0) AS now
+  FROM x CROSS JOIN u CROSS JOIN others o
+)
+SELECT model_id, client_name, count(*) AS vectors, avg(was) AS production_mean, avg(now) AS challenger_mean,
+       avg(abs(now - was)) AS mean_abs_change, max(abs(now - was)) AS max_abs_change
+FROM prices GROUP BY model_id, client_name
+"""
+
+SCORING_INPUT_DRIFT_SQL = _FEATURE_VALUES_SQL + """
+, l AS (SELECT DISTINCT * FROM car_listings WHERE """ + " AND ".join(
+    f"{f.name} IS NOT NULL" for f in CAR_LISTINGS_SCHEMA) + """),
+f AS (SELECT generate_subscripts(feature_names, 1) AS i, unnest(feature_names) AS name FROM prod),
+values_of AS (
+  SELECT i, name, CASE
+      """ + "\n      ".join(
+    [f"WHEN name = '{c}' THEN {c}::DOUBLE" for c in (*NUMERIC_FEATURES, *FLAG_FEATURES)]
+    + [f"WHEN starts_with(name, '{c}_') THEN (name = '{c}_' || {c})::INT::DOUBLE" for c in CATEGORICAL_FEATURES]) + """
+    END AS value
+  FROM l CROSS JOIN f
+), usual AS (SELECT i, name, avg(value) AS m, stddev_pop(value) AS s FROM values_of GROUP BY i, name),
+asked AS (
+  SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, i, count(*) AS vectors, avg(xs[i]) AS m
+  FROM x CROSS JOIN f GROUP BY month, i
+)
+SELECT month, name AS feature_name, vectors, asked.m AS calls_mean, usual.m AS listings_mean,
+       CASE WHEN usual.s <> 0 THEN (asked.m - usual.m) / usual.s END AS shift
+FROM asked JOIN usual USING (i)
+"""

@@ -29,11 +29,13 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None =
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch under its id, unless an earlier attempt has done so."""
-    existing = read_if_exists(df.sparkSession, path)
-    if existing is None or existing.where(F.col("batch_id") == batch_id).isEmpty():
-        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-           .write.mode("append").partitionBy("batch_id").parquet(path))
+    """Append a micro-batch under its id.
+
+    A batch that is replayed after a failure is appended again, whole, since an earlier
+    attempt may have left only some of its rows. Readers count equal rows of a batch once.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+       .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def append_new(df: DataFrame, path: str, keys: Sequence[str],

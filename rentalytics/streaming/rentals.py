@@ -3,8 +3,8 @@
 Each micro-batch is reduced to the latest version of every rental in it and
 appended under its ``batch_id``. No state is kept between batches: readers fold
 the versions of a rental together, so neither the order in which loads arrive nor
-a load that comes twice changes the result. A batch that is replayed after a
-failure finds its own partition and adds nothing.
+a load that comes twice changes the result. Nor does a batch that is replayed after a
+failure, which is appended again.
 
 Readers of the versions table get:
 

@@ -6,7 +6,7 @@ late: each micro-batch is reduced to one row per call and appended, and readers
 fold a call's rows together. Pricing looks up which of a batch's calls are priced
 already, among the receipt dates that a retry can reach; a call whose first receipt
 arrives after a retry is priced again for it, and readers take the earliest. A batch that is replayed after
-a failure adds nothing to either sink.
+a failure changes no result.
 """
 
 from __future__ import annotations
@@ -58,13 +58,14 @@ def read_receipts(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def retry_summary(receipts: DataFrame) -> DataFrame:
     """Per call: client and body of the earliest receipt, first and last
-    receipt times and the number of receipts."""
+    receipt times and the number of receipts. A replayed batch counts once."""
     return receipts.groupBy("request_id").agg(
         F.min_by("client_name", "first_received_at").alias("client_name"),
         F.min_by("body", "first_received_at").alias("body"),
         F.min("first_received_at").alias("first_received_at"),
         F.max("last_received_at").alias("last_received_at"),
-        F.sum("receipts").cast("long").alias("receipts"))
+        F.aggregate(F.collect_set(F.struct("batch_id", "receipts")), F.lit(0).cast("long"),
+                    lambda total, batch: total + batch["receipts"]).alias("receipts"))
 
 
 def start_pricing(stream: DataFrame, package: LinearPackage | None, sink_dir: str,

@@ -35,6 +35,8 @@ CASES = [
     (J.previous_rental_conflicts, J.PREVIOUS_RENTAL_CONFLICTS_SQL),
     (J.late_rate_by_load_week, J.LATE_RATE_BY_LOAD_WEEK_SQL),
     (J.revision_impact, J.REVISION_IMPACT_SQL),
+    (J.car_conflict_chains, J.CAR_CONFLICT_CHAINS_SQL),
+    (J.policy_backtest, J.POLICY_BACKTEST_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (J.robust_scale_fit, J.ROBUST_SCALE_FIT_SQL),
     (J.robust_scale_apply, J.ROBUST_SCALE_APPLY_SQL),
     (J.scaled_moments, J.SCALED_MOMENTS_SQL),
+    (J.relisted_cars, J.RELISTED_CARS_SQL),
 ]
 
 

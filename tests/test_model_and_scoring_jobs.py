@@ -22,6 +22,9 @@ CASES = [
     (S.request_validation, S.REQUEST_VALIDATION_SQL),
     (S.scoring_rejects_summary, S.SCORING_REJECTS_SUMMARY_SQL),
     (S.score_vectors, S.SCORE_VECTORS_SQL),
+    (S.client_reject_trend, S.CLIENT_REJECT_TREND_SQL),
+    (S.challenger_shadow_scoring, S.CHALLENGER_SHADOW_SCORING_SQL),
+    (S.scoring_input_drift, S.SCORING_INPUT_DRIFT_SQL),
 ]
 
 

@@ -28,6 +28,12 @@ BODIES = [
     (14, '[[1, 2, 3]]', "malformed_json", None),
     (15, '{"input": [' + V56 + '], "currency": "EUR", "client_ref": "x"}', None, 1),
     (16, '{"input": [[1, "n/a"], [1, 2, 3]]}', "non_numeric", 2),
+    (17, '{"input": [' + V56 + '], "client": 1, "client": 2}', None, 1),
+    (18, '{"input": [[1]], "input": [' + V56 + ', ' + V56B + ']}', None, 2),
+    (19, '{"input": [[1]]}, "end of body"]', "malformed_json", None),
+    (20, '{"input": [[1]]} ]', "malformed_json", None),
+    (21, '{"input": [[1]]}, 2', "malformed_json", None),
+    (22, '', "malformed_json", None),
 ]
 
 
@@ -66,3 +72,9 @@ def test_pricing_and_missing_model(calls):
     assert missing[1].reject_reason == "model_unavailable" and missing[1].prices is None
     assert missing[4].reject_reason == "empty_input"
     assert S.score_vectors(firsts, None).count() == 0
+
+
+def test_bodies_are_parsed_once(calls):
+    package = LinearPackage(1, "ridge", tuple(f"f{i}" for i in range(56)), (0.0,) * 56, (1.0,) * 56, 1.0, (1.0,) * 56)
+    plan = S.priced_vectors(calls, package)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") + plan.count("parse_json") == 1
