@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.llm.components import component_labels
 from rentalytics.llm.store import free_name, read_table, runs_in_workers, stored
+from rentalytics.operators.components import component_labels
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 3, 42
 TILE = 4096

@@ -1,4 +1,4 @@
-"""Tables of text, results written to the shared folder, and per-worker caches."""
+"""Tables of text, free column names, and per-worker caches."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rentalytics.session import new_run_dir
+from rentalytics.session import stored
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -15,17 +15,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a result to the shared folder and read it again.
-
-    This cuts the lineage: later steps survive the loss of an executor without
-    repeating the work, and values such as row numbers stay as they were written.
-    """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}
