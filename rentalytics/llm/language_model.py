@@ -1,15 +1,21 @@
-"""A word-pair language model whose counts stay in a table.
+"""A word-pair language model in a Bloom filter that holds counts by their logarithm.
+
+The counts of all neighbouring words of the training texts are rounded to levels: exact
+up to 20, then in steps of a tenth. A pair is put into the filter once for each level
+up to its own, and its count is read back by probing level after level until one is missing.
+Counts of single words stay exact in a table, since every text's base score needs them.
+
+The filter is made in slices of a bounded size, as many as the counts need, and nothing is
+left out. To score, the slices are broadcast in passes of ``PASS_BYTES``. Texts are
+first turned into lists of their different pairs, filed by pass, so that each pass reads
+only the pairs it can answer and the whole work grows with the texts, not with their square.
 
-Counts of words and of neighbouring words are made exactly, by hash slices, from
-every training text. To score texts, each block of them asks the slices for the words
-and pairs that it has, and gets their counts back. No worker holds more than one slice of
-the model, and nothing is left out for the size of a collection.
 Probabilities mix the pair's share of its first word with the word's own share;
 a part as large as that of the words seen once is shared evenly by all words, seen and
 unseen. As many unseen words are expected as were seen once, so one of them is always
-less likely than any seen word.
-
-Pairs seen once are always left out.
+less likely than any seen word. After any word, all next words have a probability of 1
+together, but for the rounding of large counts and for pairs that the filter takes
+for seen once, about one unseen pair in 250.
 """
 
 from __future__ import annotations
@@ -24,13 +30,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentalytics.llm.store import read_table, runs_in_workers, stored
+from rentalytics.session import new_run_dir
 
 END = b"\n"  # no word holds white space, so this stands for the end of a text
-TOKENS_AT_ONCE = 2_000_000
-LEAST_PAIR = 2
+TOKENS_AT_ONCE = 1_000_000
+CHARS_PER_SLICE = 4_000_000
+PASS_BYTES = 64_000_000
+HASHES = 8
 PAIR_WEIGHT = 0.1
 
 
+def level_counts() -> np.ndarray:
+    """The count that each level stands for, from level 1 on."""
+    counts = [1]
+    while counts[-1] < 1 << 50:
+        counts.append(max(counts[-1] + 1, counts[-1] * 11 // 10))
+    return np.array(counts)
+
+
+LEVELS = level_counts()
+
+
 class Words(dict):
     """Numbers the words of some texts; the end is number 0."""
 
@@ -72,16 +92,68 @@ def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((keys >> np.uint64(40)) * np.uint64(slices) >> np.uint64(24)).astype(np.int64)
 
 
+def filter_places(keys: np.ndarray, level: int, sizes):
+    """The bits of each key at a level, one array per hash function."""
+    first = mix(keys, level)
+    step = mix(first, 1) | np.uint64(1)
+    for i in range(HASHES):
+        yield ((first + np.uint64(i) * step) % np.asarray(sizes, np.uint64)).astype(np.int64)
+
+
+def make_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A filter of the different ``keys``, half of whose bits are set."""
+    level_of = np.searchsorted(LEVELS, counts, "right")
+    bits = np.zeros(8 * (1 + int(level_of.sum() * HASHES / np.log(2)) // 8), bool)
+    for level in range(1, level_of.max(initial=0) + 1):
+        keys, level_of = keys[level_of >= level], level_of[level_of >= level]
+        for place in filter_places(keys, level, len(bits)):
+            bits[place] = True
+    return np.packbits(bits).tobytes()
+
+
+class Filters:
+    """The filters of some neighbouring slices, end to end."""
+
+    def __init__(self, slices: list[int], filters: list[bytes]):
+        order = np.argsort(slices)
+        self.slices, self.bits = np.array(slices)[order], np.frombuffer(b"".join(filters[i] for i in order), np.uint8)
+        self.sizes = np.array([8 * len(filters[i]) for i in order], np.int64)
+
+    def counts(self, keys: np.ndarray, slices: int) -> np.ndarray:
+        """The rounded count of each key, 0 for most that were never put in."""
+        found = np.zeros(len(keys), np.int64)
+        which = np.searchsorted(self.slices, slice_of(keys, slices))
+        open_ = np.flatnonzero(which < len(self.slices))
+        open_ = open_[self.slices[which[open_]] == slice_of(keys[open_], slices)]
+        starts = np.cumsum(self.sizes) - self.sizes
+        for level, count in enumerate(LEVELS.tolist(), 1):
+            own = which[open_]
+            there = np.ones(len(open_), bool)
+            for place in filter_places(keys[open_], level, self.sizes[own]):
+                at = starts[own] + place
+                there &= self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
+            open_ = open_[there]
+            if not len(open_):
+                break
+            found[open_] = count
+        return found
+
+
 def is_held_out(doc_id: Column) -> Column:
     """Whether the model may not learn from a document: CRC-32 of its id's text divisible by 10."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
+def slices_for(texts: DataFrame) -> int:
+    """So many slices that each stays small, whatever the number of texts."""
+    return 8 + (texts.agg(F.sum(F.char_length("text"))).first()[0] or 0) // CHARS_PER_SLICE
+
+
 def count_ngrams(texts: DataFrame, slices: int) -> DataFrame:
-    """Exact counts of the words and pairs of ``text``, one row per slice of the hash space.
+    """Counts of the words and pairs of ``text``, one row per slice of the hash space.
 
-    ``words`` are joined by spaces, with ``word_counts``; ``pairs`` are hashes of pairs
-    seen at least twice, with ``pair_counts``. ``tokens``, ``types`` and ``once`` are totals.
+    ``words`` are joined by spaces, with ``word_counts``; ``pairs`` is the filter of the
+    slice's pairs. ``tokens``, ``types`` and ``once`` are totals.
     """
     def gather(words: Words, tokens: list[np.ndarray]):
         flat = np.concatenate([np.zeros(1, np.uint64), *tokens])
@@ -131,17 +203,15 @@ def count_ngrams(texts: DataFrame, slices: int) -> DataFrame:
         keys, times = keys[order], times[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, int)
         times = np.add.reduceat(times, first) if len(first) else times
-        often = times >= LEAST_PAIR
         return pd.DataFrame({
             "slice": [frame["slice"].iloc[0]], "words": [b" ".join(words)], "word_counts": [numbers.tobytes()],
-            "pairs": [keys[first][often].tobytes()], "pair_counts": [times[often].tobytes()],
-            "tokens": [int(numbers.sum())], "types": [len(words)], "once": [int((numbers == 1).sum())]})
+            "pairs": [make_filter(keys[first], times)], "tokens": [int(numbers.sum())], "types": [len(words)],
+            "once": [int((numbers == 1).sum())]})
 
     parts = texts.mapInArrow(count, "slice int, words binary, word_counts binary, single binary, pairs binary, "
                                     "pair_counts binary")
     return parts.groupBy("slice").applyInPandas(
-        merge, "slice int, words binary, word_counts binary, pairs binary, pair_counts binary, "
-               "tokens long, types long, once long")
+        merge, "slice int, words binary, word_counts binary, pairs binary, tokens long, types long, once long")
 
 
 def word_counts(ngrams: DataFrame) -> DataFrame:
@@ -194,53 +264,76 @@ def keys_of(words: list[bytes], tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
     return hashes, mix(hashes[codes >> 32], hashes[codes & 0xFFFFFFFF]), place
 
 
-def counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
-    """The model's counts of each block's words and pairs, by slice and in the order of their hashes."""
+def word_counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
+    """The exact counts of each block's words, by slice and in the order of their hashes."""
     def ask(batches):
+        import xxhash
         for batch in batches:
-            for block, words, tokens in zip(*batch.columns):
+            for block, words in zip(*batch.columns):
                 names = words.as_py().split(b" ")
-                hashes, pairs, _ = keys_of(names, from_planes(tokens.as_py()))
-                order, pairs = np.argsort(hashes, kind="stable"), np.sort(pairs)
-                names = np.array(names, object)[order]
-                word_cuts = np.searchsorted(slice_of(hashes[order], slices), np.arange(slices + 1))
-                pair_cuts = np.searchsorted(slice_of(pairs, slices), np.arange(slices + 1))
-                rows = [(s, block.as_py(), b" ".join(names[a:b]), planes(pairs[c:d].view(np.int64)))
-                        for s, a, b, c, d in zip(range(slices), word_cuts, word_cuts[1:], pair_cuts, pair_cuts[1:])]
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)],
-                                                 ["slice", "block", "words", "pairs"])
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+                order = np.argsort(hashes, kind="stable")
+                names, parts = np.array(names, object)[order], slice_of(hashes[order], slices)
+                there, first = np.unique(parts, return_index=True)
+                kinds = [pa.int32(), pa.int64(), pa.binary()]
+                rows = [there, [block.as_py()] * len(there), [b" ".join(x) for x in np.split(names, first[1:])]]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(rows, kinds)], ["slice", "block", "words"])
 
     def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-        count_of, keys, times = {}, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for row in model.to_pylist():  # one row, or none
-            if row["word_counts"]:
-                count_of = dict(zip(row["words"].split(b" "), np.frombuffer(row["word_counts"], np.int64).tolist()))
-            keys, times = np.frombuffer(row["pairs"], np.uint64), np.frombuffer(row["pair_counts"], np.int64)
-        found = []
-        for part, block, words, pairs in zip(*(asked.column(c) for c in ("slice", "block", "words", "pairs"))):
-            names = words.as_py().split(b" ") if words.as_py() else []
-            pairs = from_planes(pairs.as_py(), np.uint64)
-            place = np.searchsorted(keys, pairs)
-            has = place < len(keys)
-            has[has] = keys[place[has]] == pairs[has]
-            counts = np.zeros(len(pairs), np.int64)
-            counts[has] = times[place[has]]
-            found.append((part.as_py(), block.as_py(), planes(np.array([count_of.get(w, 0) for w in names], np.int64)),
-                          planes(counts)))
-        kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-        return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*found) if found else [()] * 4, kinds)],
-                                    ["slice", "block", "word_counts", "pair_counts"])
-
-    asked = blocks.select("block", "words", "tokens").mapInArrow(
-        ask, "slice int, block long, words binary, pairs binary")
-    return asked.groupBy("slice").cogroup(
-        ngrams.select("slice", "words", "word_counts", "pairs", "pair_counts").groupBy("slice")).applyInArrow(
-        answer, "slice int, block long, word_counts binary, pair_counts binary")
-
-
-def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
-    """Score every text; ``docs`` has ``doc_id`` and ``text`` and is read once.
+        count_of = {}
+        for words, counts in zip(model.column("words").to_pylist(), model.column("word_counts").to_pylist()):
+            if counts:  # one row, or none
+                count_of = dict(zip(words.split(b" "), np.frombuffer(counts, np.int64).tolist()))
+        found = [planes(np.array([count_of.get(w, 0) for w in words.split(b" ")], np.int64))
+                 for words in asked.column("words").to_pylist()]
+        return pa.table({"part": asked.column("slice"), "block": asked.column("block"), "word_counts": pa.array(found, pa.binary()),
+                         "pair_counts": pa.nulls(len(found), pa.binary())})
+
+    asked = blocks.select("block", "words").mapInArrow(ask, "slice int, block long, words binary")
+    return asked.groupBy("slice").cogroup(ngrams.select("slice", "words", "word_counts").groupBy("slice")).applyInArrow(
+        answer, "part int, block long, word_counts binary, pair_counts binary")
+
+
+def pair_counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """The filter's counts of each block's different pairs, by pass and in the order of their hashes."""
+    spark = blocks.sparkSession
+    size = ngrams.agg(F.sum(F.octet_length("pairs"))).first()[0] or 0
+    passes = min(slices, 1 + size // pass_bytes)
+
+    def ask(batches):
+        for batch in batches:
+            for block, words, tokens in zip(*batch.columns):
+                pairs = np.sort(keys_of(words.as_py().split(b" "), from_planes(tokens.as_py()))[1])
+                cuts = np.searchsorted(slice_of(pairs, slices) * passes // slices, np.arange(passes + 1))
+                rows = [(i, block.as_py(), planes(pairs[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                kinds = [pa.int32(), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], ["part", "block", "pairs"])
+
+    asked, answered = (new_run_dir(spark, f"language-model-{x}") for x in ("pairs", "counts"))
+    schema = "part int, block long, word_counts binary, pair_counts binary"
+    spark.createDataFrame([], schema).write.parquet(answered)
+    (blocks.select("block", "words", "tokens").mapInArrow(ask, "part int, block long, pairs binary")
+     .write.partitionBy("part").option("compression", "zstd").parquet(asked))
+    questions = spark.read.schema("block long, pairs binary, part int").parquet(asked)
+    for i in range(passes):
+        own = ngrams.where(F.floor(F.col("slice").cast("long") * passes / slices) == i).select("slice", "pairs").toArrow()
+        shared = spark.sparkContext.broadcast(Filters(own.column("slice").to_pylist(), own.column("pairs").to_pylist()))
+
+        def answer(batches, shared=shared, i=i):
+            for batch in batches:
+                found = [planes(shared.value.counts(from_planes(x.as_py(), np.uint64), slices)) for x in batch.column("pairs")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i] * len(found), pa.int32()), batch.column("block"), pa.nulls(len(found), pa.binary()),
+                     pa.array(found, pa.binary())], ["part", "block", "word_counts", "pair_counts"])
+
+        (questions.where(F.col("part") == i).select("block", "pairs").mapInArrow(answer, schema)
+         .write.mode("append").option("compression", "zstd").parquet(answered))
+        shared.destroy()
+    return spark.read.schema(schema).parquet(answered)
+
+
+def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """Score every text by the stored counts ``ngrams``; ``docs`` has ``doc_id`` and ``text`` and is read once.
 
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (seen in training),
     ``train_tokens``, ``base_score`` (exact word counts, 0.1 added to each) and ``score``, the log10
@@ -256,16 +349,16 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         def counts(what: str, keys: np.ndarray) -> np.ndarray:
             have = np.zeros(len(keys), np.int64)
-            found = [from_planes(x.as_py()) for x in answers.column(what)]
+            found = [from_planes(x.as_py()) for x in answers.column(what) if x.is_valid]
             have[np.argsort(keys, kind="stable")] = np.concatenate(found)
             return have
 
-        answers = answers.sort_by("slice")
+        answers = answers.sort_by("part")
         lengths, right = (from_planes(texts.column(c)[0].as_py()) for c in ("lengths", "tokens"))
         starts, left = np.cumsum(lengths) - lengths, np.append(0, right[:-1])
         hashes, pairs, place = keys_of(texts.column("words")[0].as_py().split(b" "), right)
         seen = counts("word_counts", hashes)
-        after = counts("pair_counts", pairs)[place] / np.maximum(seen[left], 1)
+        after = np.minimum(counts("pair_counts", pairs)[place] / np.maximum(seen[left], 1), 1)
         share = (1 - unknown) * seen / max(n, 1) + even
         logs = np.log10(np.where(seen[left] > 0, (1 - PAIR_WEIGHT) * share[right] + PAIR_WEIGHT * after, share[right]))
         base = np.log10((seen + 0.1) / whole)[right]
@@ -278,7 +371,8 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     blocks = stored(number_blocks(docs), "language-model-texts")
-    answers = counts_for_blocks(blocks, ngrams, slices)
+    answers = word_counts_for_blocks(blocks, ngrams, slices).unionByName(
+        pair_counts_for_blocks(blocks, ngrams, slices, pass_bytes))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
@@ -286,8 +380,9 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a model of those that are not held out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ngrams = stored(count_ngrams(docs.where(~is_held_out(F.col("doc_id"))).select("text"), slices), "ngram-counts")
+    train = docs.where(~is_held_out(F.col("doc_id"))).select("text")
+    slices = slices_for(train)
+    ngrams = stored(count_ngrams(train, slices), "ngram-counts")
     scored = score_texts(docs, ngrams, slices)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")

@@ -255,6 +255,47 @@ def test_unknown_words_are_less_likely_than_rare_ones(spark):
     assert score[2] < score[1] < 0
 
 
+def test_next_words_have_a_probability_of_one_together(spark):
+    """By the model's own scores of texts of one word more, over all seen words and the expected unseen ones."""
+    rng = random.Random(6)
+    train = [" ".join(rng.choices(WORDS, k=rng.randint(1, 30))) for _ in range(80)] + ["once " + WORDS[0], "twice once2"]
+    rows = spark.createDataFrame([(t,) for t in train], "text string")
+    counts = language_model.count_ngrams(rows, 8).persist()
+    words = {w for t in train for w in t.split()}
+    once = sum(" ".join(train).split().count(w) == 1 for w in words)
+    for first in (WORDS[0], WORDS[5], "once"):
+        docs = spark.createDataFrame([("", first), *((w, f"{first} {w}") for w in [*words, "unseen"])], "doc_id string, text string")
+        score = {r.doc_id: r.score for r in language_model.score_texts(docs, counts, 8).collect()}
+        seen = language_model.score_texts(docs, counts, 8, pass_bytes=50)
+        assert {r.doc_id: r.score for r in seen.collect()} == score  # many passes give what one gives
+        tokens = [x for t in train for x in [*t.split(), "\n"]]
+        pairs = list(zip(["\n", *tokens], tokens))
+        n, types = len(tokens), len(words) + 1
+        unknown = min(0.5, (once + 1) / (n + 1))
+
+        def p(a, b):
+            share = (1 - unknown) * tokens.count(b) / n + unknown / (types + once + 1)
+            return 0.9 * share + 0.1 * pairs.count((a, b)) / tokens.count(a) if a in tokens else share
+
+        assert sum(p(first, w) for w in [*words, "\n"]) + (once + 1) * p(first, "unseen") == pytest.approx(1)
+        expected = {w: np.log10(p("\n", first) * p(first, w) * p(w, "\n")) for w in [*words, "unseen"]}
+        # The filter takes a few unseen pairs for seen ones, and never a seen one for unseen.
+        assert all(score[w] > x - 1e-6 for w, x in expected.items())
+        assert sum(score[w] > x + 1e-6 for w, x in expected.items()) <= 2
+
+
+def test_filter_gives_back_rounded_counts():
+    rng = np.random.default_rng(7)
+    keys = rng.integers(0, 2**64, 20_000, np.uint64)
+    counts = np.minimum(rng.zipf(1.5, len(keys)), 10**6)
+    parts = language_model.slice_of(keys, 4)
+    filters = language_model.Filters([3, 1, 0], [language_model.make_filter(keys[parts == i], counts[parts == i]) for i in (3, 1, 0)])
+    found, held = filters.counts(keys, 4), parts != 2
+    assert (found[~held] == 0).all() and (found >= np.where(held & (counts <= 20), counts, 0)).all()
+    assert (np.abs(found - counts)[held] <= 0.1 * counts[held]).mean() > 0.98
+    assert (filters.counts(rng.integers(0, 2**64, 20_000, np.uint64), 4) > 0).mean() < 0.01
+
+
 def test_pipeline_on_made_up_documents(spark, tmp_path):
     frame(spark, made_up(40)).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(i * 3, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int").write.parquet(
