@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentalytics.llm.store import read_table, runs_in_workers, worker_cache
+from rentalytics.llm.store import free_name, read_table, runs_in_workers, worker_cache
 
 # How a text is split before byte pairs are merged, for the 50k rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 PART_CHARS = 100_000
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
+# So much white space in a row is more than the library's pattern matching can take.
+LONG_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 
 
 def read_ranks(path: str) -> bytes:
@@ -53,6 +55,21 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def encode_text(enc, text: str) -> list[np.ndarray]:
+    """The ids of a text, part by part.
+
+    White space is one piece for the pattern, but for its last character if more text follows,
+    which can belong to the next word. A very long gap is merged as that piece directly.
+    """
+    ids, at = [], 0
+    for gap in LONG_GAP.finditer(text) if len(text) > PART_CHARS // 2 else ():
+        end = gap.end() - (gap.end() < len(text))
+        ids += [enc.encode_to_numpy(p, disallowed_special=()) for p in parts(text[at:gap.start()])]
+        ids.append(np.array(enc._encode_single_piece(text[gap.start():end]), np.uint32))
+        at = end
+    return ids + [enc.encode_to_numpy(p, disallowed_special=()) for p in parts(text[at:])]
+
+
 def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col: str = "ids",
                  pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Replace ``text_col`` by the array ``ids_col`` of its token ids.
@@ -68,8 +85,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
-                ids = [[enc.encode_to_numpy(p, disallowed_special=()) for p in parts(t.as_py() or "")]
-                       for t in some.column("_text")]
+                ids = [encode_text(enc, t.as_py() or "") for t in some.columns[-1]]
                 ends = np.cumsum([0] + [sum(map(len, x)) for x in ids], dtype=np.int32)
                 flat = np.concatenate([y for x in ids for y in x] or [np.zeros(0)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -77,7 +93,7 @@ def encode_texts(df: DataFrame, rank_file: str, text_col: str = "text", ids_col:
                     [*some.schema.names[:-1], ids_col])
 
     schema = rest.withColumn(ids_col, F.array(F.lit(0))).schema
-    return df.select(*rest.columns, F.col(text_col).alias("_text")).mapInArrow(run, schema)
+    return df.select(*rest.columns, F.col(text_col).alias(free_name(df, "input"))).mapInArrow(run, schema)
 
 
 def decode_ids(df: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col: str = "decoded",

@@ -62,12 +62,12 @@ def add_simhash(docs: DataFrame, text_col: str = "text", into: str = "simhash",
 
     def run(batches):
         for batch in batches:
-            prints = np.fromiter((text_simhash(t.as_py(), words) for t in batch.column("_text")),
+            prints = np.fromiter((text_simhash(t.as_py(), words) for t in batch.columns[-1]),
                                  np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(prints.view(np.int64))],
                                              [*batch.schema.names[:-1], into])
 
-    return docs.select(*rest.columns, F.col(text_col).alias("_text")).mapInArrow(
+    return docs.select(*rest.columns, F.col(text_col).alias(free_name(docs, "input"))).mapInArrow(
         run, rest.withColumn(into, F.lit(0).cast("long")).schema)
 
 

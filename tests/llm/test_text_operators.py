@@ -197,6 +197,17 @@ def test_byte_bpe_round_trip(docs, texts):
     assert len(cut) > 10 and sum((encoding.encode_ordinary(p) for p in cut), []) == encoding.encode_ordinary(long)
 
 
+def test_byte_bpe_takes_very_long_gaps(spark):
+    path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
+    encoding = bpe_text.encoding(bpe_text.read_ranks(path), bpe_text.SPLIT_PATTERN)
+    for gap in (" " * 60_000, "\n" * 60_000, " \n\t\u3000" * 15_000):  # short enough for the library itself
+        for text in (gap, f"a{gap}", f"{gap}b c", f"a b{gap}c{gap}.", f"{gap}\x1c!"):
+            assert np.concatenate(bpe_text.encode_text(encoding, text)).tolist() == encoding.encode_ordinary(text)
+    rows = spark.createDataFrame([(" " * 1_000_000 + "x", 1, 2)], "text string, _text int, input int")
+    row = bpe_text.decode_ids(bpe_text.encode_texts(rows, path), path).first()
+    assert bytes(row.decoded) == b" " * 1_000_000 + b"x" and (row._text, row.input) == (1, 2)
+
+
 def test_url_rules(spark):
     cases = {
         "https://www.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
