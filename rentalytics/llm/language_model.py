@@ -2,7 +2,7 @@
 
 The counts of all neighbouring words of the training texts are rounded to levels: exact
 up to 20, then in steps of a tenth. A pair is put into the filter once for each level
-up to its own, and its count is read back by probing level after level until one is missing.
+up to its own, and its count is read back by probing for the highest level that is there.
 Counts of single words stay exact in a table, since every text's base score needs them.
 
 The filter is made in slices of a bounded size, as many as the counts need, and nothing is
@@ -21,6 +21,7 @@ for seen once, about one unseen pair in 250.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,9 @@ from rentalytics.llm.store import read_table, runs_in_workers, stored
 from rentalytics.session import new_run_dir
 
 END = b"\n"  # no word holds white space, so this stands for the end of a text
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 600_000
 CHARS_PER_SLICE = 4_000_000
-PASS_BYTES = 64_000_000
+PASS_BYTES = 32_000_000
 HASHES = 8
 PAIR_WEIGHT = 0.1
 
@@ -78,6 +79,11 @@ def mix(a: np.ndarray, b) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """48-bit hashes of pairs of hashed words, in the upper bits; shorter keys make less to shuffle."""
+    return mix(left, right) & np.uint64(0xFFFFFFFFFFFF0000)
+
+
 def planes(numbers: np.ndarray) -> bytes:
     """The first bytes of all 64-bit numbers, then the second ones and so on, which compress well."""
     return numbers.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T.tobytes() if len(numbers) else b""
@@ -92,12 +98,13 @@ def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((keys >> np.uint64(40)) * np.uint64(slices) >> np.uint64(24)).astype(np.int64)
 
 
-def filter_places(keys: np.ndarray, level: int, sizes):
-    """The bits of each key at a level, one array per hash function."""
+def filter_places(keys: np.ndarray, level, sizes) -> Iterator[np.ndarray]:
+    """The bits of each key at a level, one array per hash function; ``sizes`` are below 2^32."""
     first = mix(keys, level)
-    step = mix(first, 1) | np.uint64(1)
-    for i in range(HASHES):
-        yield ((first + np.uint64(i) * step) % np.asarray(sizes, np.uint64)).astype(np.int64)
+    step, sizes = mix(first, 1), np.asarray(sizes, np.uint64)
+    for _ in range(HASHES):
+        yield ((first >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64)
+        first = first + step
 
 
 def make_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
@@ -118,25 +125,42 @@ class Filters:
         order = np.argsort(slices)
         self.slices, self.bits = np.array(slices)[order], np.frombuffer(b"".join(filters[i] for i in order), np.uint8)
         self.sizes = np.array([8 * len(filters[i]) for i in order], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def has(self, keys: np.ndarray, level, which: np.ndarray) -> np.ndarray:
+        """Whether each key was put in at a level; ``which`` is the place of its slice."""
+        sizes, starts, open_ = self.sizes[which], self.starts[which], np.arange(len(keys))
+        for place in filter_places(keys, level, sizes):
+            at = starts[open_] + place[open_] if len(open_) < len(keys) else starts + place
+            open_ = open_[(self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).view(bool)]
+        there = np.zeros(len(keys), bool)
+        there[open_] = True
+        return there
 
     def counts(self, keys: np.ndarray, slices: int) -> np.ndarray:
-        """The rounded count of each key, 0 for most that were never put in."""
-        found = np.zeros(len(keys), np.int64)
-        which = np.searchsorted(self.slices, slice_of(keys, slices))
-        open_ = np.flatnonzero(which < len(self.slices))
-        open_ = open_[self.slices[which[open_]] == slice_of(keys[open_], slices)]
-        starts = np.cumsum(self.sizes) - self.sizes
-        for level, count in enumerate(LEVELS.tolist(), 1):
-            own = which[open_]
-            there = np.ones(len(open_), bool)
-            for place in filter_places(keys[open_], level, self.sizes[own]):
-                at = starts[own] + place
-                there &= self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1
+        """The rounded count of each key, 0 for most that were never put in.
+
+        A key is in the filter at all levels up to its own. Levels are tried in doubling steps
+        up to the first that is missing, and then by halves.
+        """
+        own = slice_of(keys, slices)
+        which = np.minimum(np.searchsorted(self.slices, own), len(self.slices) - 1)
+        low, high = np.zeros(len(keys), np.int64), np.full(len(keys), len(LEVELS) + 1)
+        open_ = np.flatnonzero(self.slices[which] == own) if len(self.slices) else np.zeros(0, np.int64)
+        level = 1
+        while len(open_) and level <= len(LEVELS):
+            there = self.has(keys[open_], level, which[open_])
+            high[open_[~there]] = level
             open_ = open_[there]
-            if not len(open_):
-                break
-            found[open_] = count
-        return found
+            low[open_] = level
+            level *= 2
+        open_ = np.flatnonzero((low > 0) & (high - low > 1))
+        while len(open_):
+            middle = (low[open_] + high[open_]) // 2
+            there = self.has(keys[open_], middle, which[open_])
+            low[open_[there]], high[open_[~there]] = middle[there], middle[~there]
+            open_ = open_[high[open_] - low[open_] > 1]
+        return np.append(0, LEVELS)[low]
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -160,7 +184,7 @@ def count_ngrams(texts: DataFrame, slices: int) -> DataFrame:
         hashes, names = words.hashes(), np.array(list(words), object)
         seen = np.bincount(flat[1:].astype(np.int64), minlength=len(words))
         codes, times = np.unique(flat[:-1] << np.uint64(32) | flat[1:], return_counts=True)
-        pairs = mix(hashes[codes >> np.uint64(32)], hashes[codes & np.uint64(0xFFFFFFFF)])
+        pairs = pair_keys(hashes[codes >> np.uint64(32)], hashes[codes & np.uint64(0xFFFFFFFF)])
         order = np.argsort(hashes)
         word_cuts = np.searchsorted(slice_of(hashes[order], slices), np.arange(slices + 1))
         names, seen = names[order], seen[order]
@@ -261,7 +285,7 @@ def keys_of(words: list[bytes], tokens: np.ndarray) -> tuple[np.ndarray, np.ndar
     import xxhash
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     codes, place = np.unique(np.append(0, tokens[:-1]) << 32 | tokens, return_inverse=True)
-    return hashes, mix(hashes[codes >> 32], hashes[codes & 0xFFFFFFFF]), place
+    return hashes, pair_keys(hashes[codes >> 32], hashes[codes & 0xFFFFFFFF]), place
 
 
 def word_counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int) -> DataFrame:
