@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentalytics.llm.store import free_name, read_table, runs_in_workers
@@ -26,9 +26,9 @@ from rentalytics.llm.store import free_name, read_table, runs_in_workers
 HALF, WIDTH, HOP = 64, 8, 4  # bytes: half a chunk, a filter, its step
 VALUES, FILTERS, HIDDEN = 8, 24, 16
 REPEAT_WITHIN = 48
-#: The network learns from at most so many labelled texts, none longer than this.
-SAMPLE_ROWS, SAMPLE_CHARS = 2000, 8_000
-STEPS, BATCH, RATE = 400, 32, 4e-3
+#: The network learns from so many labelled texts at most, and takes no more once they reach so many bytes.
+SAMPLE_ROWS, SAMPLE_BYTES = 2000, 32 << 20
+STEPS, BATCH, BATCH_BYTES, RATE = 400, 32, 1 << 18, 4e-3
 THRESHOLD = 0.3
 BYTES_AT_ONCE = 1 << 20
 
@@ -105,15 +105,31 @@ def gradients(w: dict[str, np.ndarray], f: dict[str, np.ndarray], labels: np.nda
     return g
 
 
+def parts_of(text: bytes) -> list[bytes]:
+    """A text of any length in parts of about ``BYTES_AT_ONCE`` that overlap by a chunk."""
+    return [text[at:at + BYTES_AT_ONCE + HALF] for at in range(0, max(1, len(text) - HALF), BYTES_AT_ONCE)]
+
+
+def strongest_part(w: dict[str, np.ndarray], text: bytes) -> bytes:
+    """The part with the strongest judgements, which alone would learn through the max-pooling."""
+    parts = parts_of(text)
+    return parts[0] if len(parts) == 1 else max(parts, key=lambda p: forward(w, [p])["pooled"].sum())
+
+
 def fit(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
-    """Weights after a fixed number of steps of Adam over the texts; the same for the same input."""
+    """Weights after a fixed number of steps of Adam over one text or more; the same for the same input.
+
+    A step takes ``BATCH`` texts, or fewer when they reach ``BATCH_BYTES``.
+    """
     w, rng = initial_weights(seed), np.random.default_rng(seed)
     mean, square, order = {k: 0.0 for k in w}, {k: 0.0 for k in w}, np.zeros(0, int)
-    for step in range(1, STEPS + 1 if texts else 1):
+    sizes = np.array([len(t) for t in texts])
+    for step in range(1, STEPS + 1):
         while len(order) < BATCH:
             order = np.append(order, rng.permutation(len(texts)))
-        some, order = order[:BATCH], order[BATCH:]
-        g = gradients(w, forward(w, [texts[i] for i in some]), labels[some])
+        taken = min(BATCH, 1 + int(np.searchsorted(np.cumsum(sizes[order[:BATCH]]), BATCH_BYTES)))
+        some, order = order[:taken], order[taken:]
+        g = gradients(w, forward(w, [strongest_part(w, texts[i]) for i in some]), labels[some])
         for k in w:
             mean[k] = 0.9 * mean[k] + 0.1 * g[k]
             square[k] = 0.99 * square[k] + 0.01 * g[k] ** 2
@@ -125,14 +141,14 @@ def fit(texts: list[bytes], labels: np.ndarray, seed: int = 7) -> dict[str, np.n
 def score(w: dict[str, np.ndarray], texts: list[bytes]) -> np.ndarray:
     """Probabilities for any number of texts of any length.
 
-    Texts go through in groups of about ``BYTES_AT_ONCE`` bytes. A longer one is cut into parts that
-    overlap by a chunk; the strongest judgement over its parts is that over the text.
+    Texts go through in groups of about ``BYTES_AT_ONCE`` bytes. A longer one is cut into parts; the
+    strongest judgement over its parts is that over the text.
     """
     step, parts, owner = BYTES_AT_ONCE, [], []
     for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text) - HALF), step):
-            parts.append(text[at:at + step + HALF])
-            owner.append(i)
+        own = parts_of(text)
+        parts += own
+        owner += [i] * len(own)
     pooled, at = np.zeros((len(texts), HIDDEN), np.float32), 0
     while at < len(parts):
         end, size = at, 0
@@ -148,30 +164,41 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+def fit_quality(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | None:
     """Fit the network on a sample of the labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, else ignored). The sample goes by a
-    hash of the id. With no such text the network keeps its initial weights.
+    hash of the id, whatever the length of a text, and is bounded by ``SAMPLE_ROWS`` and
+    ``SAMPLE_BYTES``. None if no document has such a label.
     """
-    known = (labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id")))
-             .select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS))
-    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS)
-    sample = (texts.join(F.broadcast(known), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality").limit(SAMPLE_ROWS))
+    known = labels.where(F.col("quality").isin(0, 1) & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
+    drawn = (docs.select("doc_id").join(known, "doc_id").distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_ROWS))
+    order = Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "quality")  # over the sample alone
+    sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
+              .withColumn("nth", F.row_number().over(order))
+              .withColumn("before", F.sum(F.octet_length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1)))
+              .where((F.col("nth") <= SAMPLE_ROWS) & (F.coalesce("before", F.lit(0)) < SAMPLE_BYTES)))
 
     def learn(frames):
-        rows = pd.concat([*frames, pd.DataFrame({"text": [], "quality": []})])
-        w = fit([t.encode() for t in rows["text"]], rows["quality"].to_numpy(np.float32))
-        yield pd.DataFrame({"weights": [pickle.dumps(w)]})
+        if found := [x for x in frames if len(x)]:
+            rows = pd.concat(found)
+            w = fit([t.encode("utf-8", "replace") for t in rows["text"]], rows["quality"].to_numpy(np.float32))
+            yield pd.DataFrame({"weights": [pickle.dumps(w)]})
 
-    fitted = sample.select("text", "quality").repartition(1).mapInPandas(learn, "weights binary").head()
-    return pickle.loads(fitted["weights"]) if fitted else initial_weights()
+    fitted = sample.select("text", "quality").mapInPandas(learn, "weights binary").head()
+    return pickle.loads(fitted["weights"]) if fitted else None
 
 
-def add_quality(docs: DataFrame, weights: dict[str, np.ndarray], text_col: str = "text",
+def add_quality(docs: DataFrame, weights: dict[str, np.ndarray] | None, text_col: str = "text",
                 into: str = "score") -> DataFrame:
-    """Add each text's probability of good quality; null counts as empty. All rows and columns stay."""
+    """Add each text's probability of good quality; null counts as empty. All rows and columns stay.
+
+    Without weights nothing is known of any text, and each gets 0.5.
+    """
+    if weights is None:
+        return docs.withColumn(into, F.lit(0.5))
+
     @F.pandas_udf("double")
     def probability(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
@@ -183,9 +210,15 @@ def add_quality(docs: DataFrame, weights: dict[str, np.ndarray], text_col: str =
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose quality reaches the threshold, with all their columns."""
+    """The documents whose quality reaches the threshold, with all their columns.
+
+    Without any label to learn from, every document stays.
+    """
+    weights = fit_quality(docs, labels)
+    if weights is None:
+        return docs
     into = free_name(docs, "score")
-    return add_quality(docs, fit_quality(docs, labels), into=into).where(F.col(into) >= threshold).drop(into)
+    return add_quality(docs, weights, into=into).where(F.col(into) >= threshold).drop(into)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
