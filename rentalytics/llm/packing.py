@@ -132,8 +132,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                    "packing-counts")
     number = F.col("base") + F.col("nth")
     at = number - F.col("first")
-    # The plan's size is bounded by the capacity, whatever the number of pieces.
-    return (pieces.join(bases, ["length", "part"])
+    # There are more bases with every task, so they are shuffled. The plan's size is bounded by the
+    # capacity, whatever the number of pieces.
+    return (pieces.join(bases.hint("shuffle_hash"), ["length", "part"])
             .join(F.broadcast(plan.withColumnRenamed("length", "n")),
                   (F.col("length") == F.col("n")) & (number >= F.col("first")) & (number < F.col("last")))
             .select("doc_id", "piece", "start", "length", "ids_crc32",
