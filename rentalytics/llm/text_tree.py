@@ -66,23 +66,47 @@ def likeness(a: Column, b: Column) -> Column:
         F.size(F.array_intersect(x, y)) / F.greatest(F.size(x), F.size(y), F.lit(1)))
 
 
+def paragraphs(fingerprint: Column) -> Column:
+    """All paragraphs of a fingerprint in order: ``(digest, section, paragraph)``, both counted from 0."""
+    sections = F.filter(F.split(fingerprint, r"\|"), lambda x, i: i > 0)
+    return F.flatten(F.transform(sections, lambda s, i: F.transform(
+        F.split(F.substring(s, 14, 2**31 - 1), ","),
+        lambda p, j: F.struct(p.alias("digest"), i.alias("section"), j.alias("paragraph")))))
+
+
 def changed_paragraphs(old: Column, new: Column) -> Column:
-    """Where a text was edited: ``(section, paragraph)``, from 0, of the new text.
+    """Where a text was edited: an array of ``(change, section, paragraph)``, empty for equal texts.
 
-    Sections whose digest the old text has too are not looked into; of the
-    others those paragraphs are named that the old text does not have.
+    ``added`` paragraphs stand in the new text only and ``removed`` ones in the old one only; each is
+    named by its place there. ``moved`` ones, by their place in the new text, are in both but follow
+    another of the common paragraphs than before. Where texts differ in nothing but how often they
+    repeat a paragraph, ``repeated`` names the first place in the new text, or behind it, that differs.
     """
-    def sections(fp: Column) -> Column:
-        return F.filter(F.split(fp, r"\|"), lambda x, i: i > 0)
-
-    known = F.transform(sections(old), lambda s: F.substring(s, 1, 12))
-    had = F.flatten(F.transform(sections(old), lambda s: F.split(F.substring(s, 14, 2**31 - 1), ",")))
-    return F.flatten(F.transform(sections(new), lambda s, i: F.when(
-        F.array_contains(known, F.substring(s, 1, 12)), F.array().cast("array<struct<section:int,paragraph:int>>")
-    ).otherwise(F.filter(
-        F.transform(F.split(F.substring(s, 14, 2**31 - 1), ","), lambda p, j: F.when(
-            ~F.array_contains(had, p), F.struct(i.alias("section"), j.alias("paragraph")))),
-        lambda x: x.isNotNull()))))
+    def common(ps: Column, other: Column) -> Column:
+        return F.filter(ps, lambda p: F.array_contains(other["digest"], p["digest"]))
+
+    def follows(ps: Column) -> Column:
+        return F.transform(ps, lambda p, i: F.concat(
+            F.when(i > 0, F.get(ps, i - 1)["digest"]).otherwise(""), F.lit(">"), p["digest"]))
+
+    def named(change: str, ps: Column) -> Column:
+        return F.transform(ps, lambda p: F.struct(F.lit(change).alias("change"), p["section"], p["paragraph"]))
+
+    def compare(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        only = lambda ps, other: F.filter(ps, lambda p: ~F.array_contains(other["digest"], p["digest"]))
+        both = common(b, a)
+        before, after = follows(common(a, b)), follows(both)
+        moved = F.filter(both, lambda p, i: ~F.array_contains(before, F.get(after, i)))
+        found = F.concat(named("added", only(b, a)), named("removed", only(a, b)), named("moved", moved))
+        first = F.array_position(F.zip_with(a["digest"], b["digest"], lambda x, y: F.when(
+            x.eqNullSafe(y), F.lit(0)).otherwise(F.lit(1))), 1).cast("int") - 1
+        place = F.coalesce(F.get(b, first), F.get(a, first))
+        return F.when((F.size(found) > 0) | (first < 0), found).otherwise(named("repeated", F.array(place)))
+
+    # One element, so that each fingerprint is taken apart once.
+    pairs = F.array(F.struct(paragraphs(old).alias("a"), paragraphs(new).alias("b")))
+    return F.get(F.transform(pairs, compare), 0)
 
 
 def fingerprint_texts(df: DataFrame, text_col: str = "text", into: str = "fingerprint") -> DataFrame:

@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
                       end_id: int = END_ID) -> DataFrame:
     """Write the ids of all texts and return the files: ``(part, path, n_tokens, first_token)``.
 
-    ``docs`` has ``doc_id`` and ``text``; a null text is empty and gives the end
+    ``docs`` has ``doc_id``, a whole number, and ``text``; a null text is empty and gives the end
     id alone, null ids come first, and rows of equal id go by a hash of their text.
     ``first_token`` counts the ids in all files before. Without documents there are no files.
     """
@@ -117,6 +117,27 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, length:
     return files.withColumn("first_token", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
+class SequenceFile:
+    """The sequences of a local file by their number, as views of the file mapped into memory."""
+
+    def __init__(self, path: str):
+        with pa.ipc.open_stream(pa.memory_map(path)) as stream:
+            self.batches = list(stream)  # only their places: no ids are read here
+        self.ends = np.cumsum([b.num_rows for b in self.batches], dtype=np.int64)
+
+    def __len__(self) -> int:
+        return int(self.ends[-1]) if len(self.ends) else 0
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids of a sequence and its mask, both without a copy."""
+        if not 0 <= number < len(self):
+            raise IndexError(number)
+        at = int(np.searchsorted(self.ends, number, "right"))
+        row = number - int(self.ends[at]) + self.batches[at].num_rows
+        ids, mask = (column[row].values for column in self.batches[at].columns)
+        return ids.to_numpy(), mask
+
+
 def read_documents(store, path: str) -> Iterator[tuple[int, int, list[np.ndarray]]]:
     """Each document of a file: id, place in the file, and its ids as views of the batches."""
     with store.open_input_file(f"{path}.arrows") as a, store.open_input_file(f"{path}.docs.arrows") as b:
@@ -126,7 +147,8 @@ def read_documents(store, path: str) -> Iterator[tuple[int, int, list[np.ndarray
                 views = []
                 while size:
                     if not len(ids):
-                        ids = next(batches).column("ids").flatten().to_numpy()
+                        batch = next(batches)
+                        ids = batch.column("ids").flatten().to_numpy()[:batch.column("mask").flatten().true_count]
                     views.append(ids[:size])
                     size, ids = size - len(views[-1]), ids[size:]
                 yield doc, start, views

@@ -60,7 +60,40 @@ def test_fingerprints_tell_equality_and_place_of_edits(spark, docs, texts):
         text_tree.text_fingerprint(F.col("a")).alias("a"), text_tree.text_fingerprint(F.col("b")).alias("b")).select(
         text_tree.likeness(F.col("a"), F.col("b")).alias("near"), text_tree.likeness(F.col("a"), F.col("a")).alias("same"),
         text_tree.changed_paragraphs(F.col("a"), F.col("b")).alias("changed")).first()
-    assert (row.near, row.same) == (0.8, 1.0) and [tuple(c) for c in row.changed] == [(1, 1)]
+    assert (row.near, row.same) == (0.8, 1.0)
+    assert [tuple(c) for c in row.changed] == [("added", 1, 1), ("removed", 1, 1)]
+
+
+def test_fingerprints_are_merkle_trees(docs, texts):
+    """Against trees built with hashlib, whose separators are looked for in a plain way."""
+    def cut(text, ends):
+        places = [i for i in range(1, len(text)) if ends(text, i)]
+        return [text[a:b] for a, b in zip([0, *places], [*places, len(text)])]
+
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    for r in text_tree.fingerprint_texts(docs).collect():
+        sections, shown = [], []
+        for section in cut(texts[r.doc_id], lambda t, i: t[:i].endswith("\n\n") and t[i] != "\n"):
+            paragraphs = [[sha(s) for s in cut(p, lambda t, i: t[i - 2:i] in (". ", "! ", "? "))]
+                          for p in cut(section, lambda t, i: t[i - 1] == "\n" and t[i] != "\n")]
+            sections.append(sha("".join(sha("".join(p)) for p in paragraphs)))
+            shown.append(sections[-1][:12] + ":" + ",".join(".".join(s[:8] for s in p) for p in paragraphs))
+        assert r.fingerprint == "|".join([sha("".join(sections)), *shown])
+
+
+def test_every_edit_is_located(spark):
+    a, b, c, d = "A.\n", "B.\n\n", "C.\n", "D.\n"
+    cases = [
+        (a + b + c + d, a + b + d, [("removed", 1, 0)]),
+        (a + b + c + d, a + b + d + c, [("moved", 1, 0), ("moved", 1, 1)]),
+        (a + b + c, a + d + b + c, [("added", 0, 1)]),
+        (a + a + c, a + a + a + c, [("repeated", 0, 2)]),
+        (a + b + c, a + b + c, []), (None, "", []), ("", a, [("added", 0, 0), ("removed", 0, 0)]),
+    ]
+    rows = spark.createDataFrame([(i, x, y) for i, (x, y, _) in enumerate(cases)], "i int, a string, b string").select(
+        "i", text_tree.changed_paragraphs(text_tree.text_fingerprint(F.col("a")), text_tree.text_fingerprint(F.col("b"))).alias("c"))
+    for r in rows.collect():
+        assert [tuple(x) for x in r.c] == cases[r.i][2], cases[r.i]
 
 
 def test_equal_texts_match_a_dictionary(docs, texts, empty):
@@ -187,6 +220,25 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, texts, empty):
     assert not found and token_files.write_token_files(empty, path, folder).count() == 0
 
 
+def test_any_sequence_is_read_from_the_mapped_file(spark, docs, texts):
+    path, length = f"{TOKENIZERS}/byte_bpe_50k.json", 64
+    encoder = token_ids.TextEncoder(token_ids.read_tokenizer(path))
+    folder = new_run_dir(spark, "test-token-files")
+    files = sorted(token_files.write_token_files(docs, path, folder, length).collect(), key=lambda r: r.part)
+    ids = np.concatenate([np.append(x, 0) for x in encoder.encode([texts[i] for i in sorted(texts)])])
+    for r in files:
+        own = ids[r.first_token:r.first_token + r.n_tokens]
+        sequences = token_files.SequenceFile(f"{r.path}.arrows")
+        assert len(sequences) == -(-len(own) // length)
+        for i in reversed(range(len(sequences))):
+            found, mask = sequences[i]
+            expected = own[i * length:(i + 1) * length]
+            assert not found.flags.owndata and mask.to_pylist() == [j < len(expected) for j in range(length)]
+            assert found[:len(expected)].tolist() == expected.tolist()
+        with pytest.raises(IndexError):
+            sequences[len(sequences)]
+
+
 def test_byte_bpe_round_trip(docs, texts):
     path = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
     encoding = bpe_text.encoding(bpe_text.read_ranks(path), bpe_text.SPLIT_PATTERN)
@@ -237,6 +289,45 @@ def test_quality_network_learns_and_scores_whole_texts():
     assert quality_model.score(weights, [late])[0] < 0.5  # the end of a long text counts
 
 
+def test_quality_network_has_true_gradients():
+    """Against small changes of single weights, in a plain sum of the log loss."""
+    texts, labels = [b"good words here " * 12, b"!! BAD !! " * 9, b"x"], np.array([1, 0, 1], np.float32)
+    w = {k: x.astype(np.float64) + 0.01 for k, x in quality_model.initial_weights(3).items()}
+
+    def loss():
+        p = quality_model.forward(w, texts)["p"].astype(float)
+        return -np.mean(labels * np.log(p) + (1 - labels) * np.log(1 - p))
+
+    found, rng = quality_model.gradients(w, quality_model.forward(w, texts), labels), np.random.default_rng(4)
+    for name, x in w.items():
+        direction, step = rng.normal(size=x.shape), 1e-4  # small, as the layers have kinks
+        x += step * direction
+        up = loss()
+        x -= 2 * step * direction
+        down = loss()
+        x += step * direction
+        assert (up - down) / (2 * step) == pytest.approx(float((found[name] * direction).sum()), rel=0.01, abs=1e-4), name
+
+
+def test_quality_is_learnt_from_long_texts_alone(spark, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS, k=2500)) if i % 2 else " !! ".join(rng.choices(WORDS, k=2000)).upper()
+             for i in range(60)]
+    monkeypatch.setattr(quality_model, "STEPS", 60)
+    monkeypatch.setattr(quality_model, "BYTES_AT_ONCE", 4096)
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i * 3, i % 2) for i in range(60)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_model.keep_good(docs, labels, 0.5).collect()}
+    assert kept == {i * 3 for i in range(60) if i % 2}
+
+
+def test_without_labels_every_document_stays(spark, docs):
+    labels = spark.createDataFrame([(0, None), (3, 7), (-5, 1)], "doc_id long, quality int")
+    assert quality_model.fit_quality(docs, labels) is None
+    assert quality_model.keep_good(docs, labels, 0.9).count() == docs.count()
+    assert {r.score for r in quality_model.add_quality(docs, None).collect()} == {0.5}
+
+
 def test_language_model_counts_exactly_and_prefers_seen_pairs(spark):
     rows = spark.createDataFrame([("a b a b",), ("A b",), ("",), (None,)], "text string")
     counts = language_model.count_ngrams(rows, 8).persist()
