@@ -1,4 +1,4 @@
-"""Declared schemas of the four business tables and their Parquet readers.
+"""Declared schemas of the five business tables and their Parquet readers.
 
 Reading with a declared schema keeps every job independent of schema
 inference, and selecting only the needed columns lets the Parquet scan prune
@@ -72,11 +72,25 @@ MODEL_REGISTRY_SCHEMA = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+BOOKINGS_SCHEMA = T.StructType([
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("listing_row_id", T.LongType()),
+    T.StructField("checkin_type", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("booked_at", T.TimestampType()),
+    T.StructField("planned_start", T.TimestampType()),
+    T.StructField("planned_end", T.TimestampType()),
+    T.StructField("picked_up_at", T.TimestampType()),
+    T.StructField("returned_at", T.TimestampType()),
+    T.StructField("daily_price", T.LongType()),
+])
+
 SCHEMAS = {
     "rentals": RENTALS_SCHEMA,
     "car_listings": CAR_LISTINGS_SCHEMA,
     "price_requests": PRICE_REQUESTS_SCHEMA,
     "model_registry": MODEL_REGISTRY_SCHEMA,
+    "bookings": BOOKINGS_SCHEMA,
 }
 
 
@@ -103,3 +117,7 @@ def read_price_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_model_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "model_registry")
+
+
+def read_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "bookings")

@@ -9,7 +9,7 @@ from datetime import date, datetime
 import duckdb
 import pandas as pd
 
-TABLES = ("rentals", "car_listings", "price_requests", "model_registry")
+TABLES = ("rentals", "car_listings", "price_requests", "model_registry", "bookings")
 
 
 def data_dir(name: str) -> str:
