@@ -37,6 +37,7 @@ END = b"\n"  # no word holds white space, so this stands for the end of a text
 TOKENS_AT_ONCE = 600_000
 CHARS_PER_SLICE = 4_000_000
 PASS_BYTES = 32_000_000
+ROWS_PER_FILE = 4  # of blocks and slices, which take megabytes each
 HASHES = 8
 PAIR_WEIGHT = 0.1
 
@@ -84,13 +85,15 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left, right) & np.uint64(0xFFFFFFFFFFFF0000)
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """The first bytes of all 64-bit numbers, then the second ones and so on, which compress well."""
-    return numbers.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T.tobytes() if len(numbers) else b""
+def planes(numbers: np.ndarray, kind=np.int64) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compress well."""
+    width = np.dtype(kind).itemsize
+    return numbers.astype(kind, copy=False).view(np.uint8).reshape(-1, width).T.tobytes() if len(numbers) else b""
 
 
 def from_planes(data: bytes, kind=np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -258,7 +261,7 @@ def number_blocks(docs: DataFrame) -> DataFrame:
     def number(batches):
         def block_of(ids: list, words: Words, tokens: list[np.ndarray]):
             row = (block, ids, planes(np.array([len(t) for t in tokens])), b" ".join(words),
-                   planes(np.concatenate(tokens)))
+                   planes(np.concatenate(tokens), np.uint32))
             kinds = [pa.int64(), pa.list_(id_type), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)],
                                               ["block", "doc_ids", "lengths", "words", "tokens"])
@@ -280,6 +283,11 @@ def number_blocks(docs: DataFrame) -> DataFrame:
         number, f"block long, doc_ids array<{kind}>, lengths binary, words binary, tokens binary")
 
 
+def token_numbers(tokens: pa.Scalar) -> np.ndarray:
+    """The stored tokens of a block, which take half the room that work on them needs."""
+    return from_planes(tokens.as_py(), np.uint32).astype(np.int64)
+
+
 def keys_of(words: list[bytes], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of a block's words and of its different pairs, and which pair ends at each token."""
     import xxhash
@@ -327,7 +335,7 @@ def pair_counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int, pa
     def ask(batches):
         for batch in batches:
             for block, words, tokens in zip(*batch.columns):
-                pairs = np.sort(keys_of(words.as_py().split(b" "), from_planes(tokens.as_py()))[1])
+                pairs = np.sort(keys_of(words.as_py().split(b" "), token_numbers(tokens))[1])
                 cuts = np.searchsorted(slice_of(pairs, slices) * passes // slices, np.arange(passes + 1))
                 rows = [(i, block.as_py(), planes(pairs[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                 kinds = [pa.int32(), pa.int64(), pa.binary()]
@@ -337,7 +345,8 @@ def pair_counts_for_blocks(blocks: DataFrame, ngrams: DataFrame, slices: int, pa
     schema = "part int, block long, word_counts binary, pair_counts binary"
     spark.createDataFrame([], schema).write.parquet(answered)
     (blocks.select("block", "words", "tokens").mapInArrow(ask, "part int, block long, pairs binary")
-     .write.partitionBy("part").option("compression", "zstd").parquet(asked))
+     .write.partitionBy("part").option("compression", "zstd").option("maxRecordsPerFile", passes * ROWS_PER_FILE)
+     .parquet(asked))
     questions = spark.read.schema("block long, pairs binary, part int").parquet(asked)
     for i in range(passes):
         own = ngrams.where(F.floor(F.col("slice").cast("long") * passes / slices) == i).select("slice", "pairs").toArrow()
@@ -378,7 +387,7 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int, pass_bytes: int
             return have
 
         answers = answers.sort_by("part")
-        lengths, right = (from_planes(texts.column(c)[0].as_py()) for c in ("lengths", "tokens"))
+        lengths, right = from_planes(texts.column("lengths")[0].as_py()), token_numbers(texts.column("tokens")[0])
         starts, left = np.cumsum(lengths) - lengths, np.append(0, right[:-1])
         hashes, pairs, place = keys_of(texts.column("words")[0].as_py().split(b" "), right)
         seen = counts("word_counts", hashes)
@@ -394,7 +403,7 @@ def score_texts(docs: DataFrame, ngrams: DataFrame, slices: int, pass_bytes: int
             ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stored(number_blocks(docs), "language-model-texts")
+    blocks = stored(number_blocks(docs), "language-model-texts", ROWS_PER_FILE)
     answers = word_counts_for_blocks(blocks, ngrams, slices).unionByName(
         pair_counts_for_blocks(blocks, ngrams, slices, pass_bytes))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
@@ -406,7 +415,7 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     train = docs.where(~is_held_out(F.col("doc_id"))).select("text")
     slices = slices_for(train)
-    ngrams = stored(count_ngrams(train, slices), "ngram-counts")
+    ngrams = stored(count_ngrams(train, slices), "ngram-counts", ROWS_PER_FILE)
     scored = score_texts(docs, ngrams, slices)
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")

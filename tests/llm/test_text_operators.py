@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rentalytics.llm import (bpe_text, chat_format, language_model, packing, quality_model, radix_dedup, simhash,
                              text_tree, token_files, token_ids, url_rules)
-from rentalytics.session import new_run_dir
+from rentalytics.session import new_run_dir, stored
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORDS = [a + b + c for a in ("ba", "ko", "li", "ñe") for b in ("", "ra", "tu") for c in ("n", "s", "mi")]
@@ -386,6 +386,17 @@ def test_next_words_have_a_probability_of_one_together(spark):
         assert sum(score[w] > x + 1e-6 for w, x in expected.items()) <= 2
 
 
+def test_language_model_stores_few_blocks_in_a_file(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOKENS_AT_ONCE", 3)
+    docs = frame(spark, ["a b c"] * 20).coalesce(1)
+    counts = language_model.count_ngrams(docs.select("text"), 8).persist()
+    files = []
+    monkeypatch.setattr(language_model, "stored", lambda *a: files.append(stored(*a)) or files[-1])
+    assert language_model.score_texts(docs, counts, 8).count() == 20
+    per_file = files[0].groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.sum("count"), F.max("count")).first() == (20, language_model.ROWS_PER_FILE)
+
+
 def test_filter_gives_back_rounded_counts():
     rng = np.random.default_rng(7)
     keys = rng.integers(0, 2**64, 20_000, np.uint64)
