@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import DELAY, GAP, segment
 
+ROWS_PER_TASK = 100_000
+# With more partitions than this, Spark sorts the rows of a task in memory to deal them out.
+MOST_TASKS = 200
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """The rows dealt out by ``key``, to as many tasks as their number asks for.
+
+    Left to itself, Spark first sorts or reduces all rows of a file split, and then joins
+    partitions until they have a certain size in bytes. Exports compress well, so one
+    task would hold many millions of rows.
+    """
+    return rows.repartition(min(MOST_TASKS, 1 + rows.count() // ROWS_PER_TASK), key)
+
 
 def current_rentals(raw: DataFrame, key: str = "rental_id",
                     version: str = "loaded_at") -> DataFrame:

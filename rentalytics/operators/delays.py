@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import (DELAY, GAP, count_where, is_conflict, is_consecutive,
                                  is_late, normalized_text, pct, segment, utc_date)
+from .current import dealt_by
 
 # Thresholds (minutes) of the published sweep.
 PUBLISHED_THRESHOLDS = (0, 30, 60, 120, 180, 240, 360, 480, 720)
@@ -272,11 +273,11 @@ def rental_load_audit(raw: DataFrame) -> DataFrame:
     """Per export file: rows, rentals, exact repeats, revisions of earlier loads
     and rentals superseded by later loads.
 
-    Repeats are collapsed first (partial aggregation on the map side); the
-    first and last load of each rental come from one window over the rental id,
-    so the whole audit needs two shuffles keyed by rental and one by file.
+    The rows are dealt out by rental once, which serves the collapse of repeats, the
+    window with the first and last load of each rental, and the counts per
+    rental and file. Only counts per file are shuffled after that.
     """
-    versions = (raw.groupBy("source_file", "rental_id", "loaded_at")
+    versions = (dealt_by(raw, "rental_id").groupBy("source_file", "rental_id", "loaded_at")
                    .agg(F.count(F.lit(1)).alias("copies")))
     by_rental = Window.partitionBy("rental_id")
     versions = versions.select(
