@@ -62,7 +62,8 @@ def listings_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
     """Cleaned listings written as CSV with a blank index header and Python-style
     booleans, then read back with the declared schema."""
     out_dir = out_dir or new_run_dir(spark, "listings_csv_roundtrip")
-    frame = training_frame(read_car_listings(spark, tables_dir))
+    # One task writes the file, but must not remove the repeated rows as well.
+    frame = training_frame(read_car_listings(spark, tables_dir)).repartition(1)
     write_csv(frame, f"{out_dir}/listings", blank_first_header=True, python_booleans=True)
     return read_csv(spark, f"{out_dir}/listings", CAR_LISTINGS_SCHEMA)
 

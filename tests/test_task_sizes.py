@@ -3,8 +3,9 @@
 import pytest
 
 from rentalytics.operators import current
-from rentalytics.plans import delay_jobs
-from rentalytics.sources.tables import RENTALS_SCHEMA
+from rentalytics.plans import delay_jobs, ingest_jobs
+from rentalytics.sources.csv_io import write_csv
+from rentalytics.sources.tables import CAR_LISTINGS_SCHEMA, RENTALS_SCHEMA
 
 DEALT = "Exchange hashpartitioning(rental_id#"
 
@@ -35,3 +36,13 @@ def test_load_audit_deals_rentals_once(spark, tables, small_tasks):
     found = delay_jobs.rental_load_audit(spark, tables)
     assert dealt_to(found) == {"11), REPARTITION_BY_NUM"}
     assert found.first()[1:6] == (100, 50, 0, 50, 50)
+
+
+def test_the_task_that_writes_a_csv_file_does_nothing_else(spark, tmp_path, monkeypatch):
+    values = {"bigint": "id", "string": "'x'", "boolean": "true"}
+    spark.range(9).selectExpr(*[f"{values[f.dataType.simpleString()]} as {f.name}" for f in CAR_LISTINGS_SCHEMA]) \
+        .write.parquet(f"{tmp_path}/car_listings.parquet")
+    frames = []
+    monkeypatch.setattr(ingest_jobs, "write_csv", lambda df, *a, **k: frames.append(df) or write_csv(df, *a, **k))
+    assert ingest_jobs.listings_csv_roundtrip(spark, str(tmp_path), f"{tmp_path}/out").count() == 9
+    assert "Exchange SinglePartition, REPARTITION_BY_NUM" in frames[0]._jdf.queryExecution().executedPlan().toString()
