@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import DELAY, count_where, is_conflict, is_consecutive, is_late, normalized_text, pct
+from ..operators.current import dealt_by
 from ..sources.landing import append_batch
 from ..sources.tables import RENTALS_SCHEMA
 
@@ -32,7 +33,7 @@ VERSIONS_SCHEMA = "batch_id bigint, " + ", ".join(
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Per rental, the row with the greatest ``loaded_at``."""
     values = [c for c in COLUMNS if c != "rental_id"]
-    return (rows.groupBy("rental_id")
+    return (dealt_by(rows, "rental_id").groupBy("rental_id")
                 .agg(F.max_by(F.struct(*values), F.col("loaded_at")).alias("_v"))
                 .select("rental_id", *[F.col(f"_v.{c}").alias(c) for c in values]))
 

@@ -3,9 +3,10 @@
 import pytest
 
 from rentalytics.operators import current
-from rentalytics.plans import delay_jobs, ingest_jobs
+from rentalytics.plans import delay_jobs, ingest_jobs, stream_jobs
 from rentalytics.sources.csv_io import write_csv
-from rentalytics.sources.tables import CAR_LISTINGS_SCHEMA, RENTALS_SCHEMA
+from rentalytics.sources.tables import CAR_LISTINGS_SCHEMA, RENTALS_SCHEMA, read_rentals
+from rentalytics.streaming import rentals as streamed
 
 DEALT = "Exchange hashpartitioning(rental_id#"
 
@@ -38,6 +39,11 @@ def test_load_audit_deals_rentals_once(spark, tables, small_tasks):
     assert found.first()[1:6] == (100, 50, 0, 50, 50)
 
 
+def test_streamed_figures_deal_versions_by_their_number(spark, tables, small_tasks):
+    assert dealt_to(streamed.latest_versions(read_rentals(spark, tables))) == {"11), REPARTITION_BY_NUM"}
+    assert stream_jobs.delay_overview_stream(spark, tables).first().total_rentals == 50
+
+
 def test_the_task_that_writes_a_csv_file_does_nothing_else(spark, tmp_path, monkeypatch):
     values = {"bigint": "id", "string": "'x'", "boolean": "true"}
     spark.range(9).selectExpr(*[f"{values[f.dataType.simpleString()]} as {f.name}" for f in CAR_LISTINGS_SCHEMA]) \
