@@ -55,7 +55,7 @@ def read_versions(spark: SparkSession, table_dir: str) -> DataFrame:
 def current_state(versions: DataFrame) -> DataFrame:
     """Latest version per rental; checkin_type normalised, other columns as read."""
     w = Window.partitionBy("rental_id").orderBy(F.col("loaded_at").desc(), F.col("batch_id").desc())
-    latest = (versions.withColumn("_r", F.row_number().over(w))
+    latest = (dealt_by(versions, "rental_id").withColumn("_r", F.row_number().over(w))
                       .where(F.col("_r") == 1).drop("_r", "batch_id"))
     return latest.withColumn("checkin_type", normalized_text("checkin_type")).select(*COLUMNS)
 

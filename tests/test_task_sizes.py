@@ -44,6 +44,13 @@ def test_streamed_figures_deal_versions_by_their_number(spark, tables, small_tas
     assert stream_jobs.delay_overview_stream(spark, tables).first().total_rentals == 50
 
 
+def test_merged_state_deals_versions_by_their_number(spark, tables, small_tasks):
+    versions = stream_jobs._rental_versions(spark, tables, "task-sizes")
+    state = streamed.current_state(versions)
+    assert dealt_to(state) == {"6), REPARTITION_BY_NUM"}
+    assert sorted(r.delay_at_checkout_in_minutes for r in state.collect()) == list(range(50, 100))
+
+
 def test_the_task_that_writes_a_csv_file_does_nothing_else(spark, tmp_path, monkeypatch):
     values = {"bigint": "id", "string": "'x'", "boolean": "true"}
     spark.range(9).selectExpr(*[f"{values[f.dataType.simpleString()]} as {f.name}" for f in CAR_LISTINGS_SCHEMA]) \
