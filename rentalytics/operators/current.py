@@ -32,13 +32,11 @@ def current_rentals(raw: DataFrame, key: str = "rental_id",
                     version: str = "loaded_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Planned as a per-key top-1: Spark applies the limit to each map-side
-    partition before the shuffle on ``key`` (window group limit), so repeats
-    and superseded versions are dropped early. The key is a rental id and
-    holds only a handful of versions, so no shuffle partition can be hot.
+    The key is a rental id and holds only a handful of versions, so no shuffle
+    partition can be hot.
     """
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return (raw.withColumn("_version_rank", F.row_number().over(w))
+    return (dealt_by(raw, key).withColumn("_version_rank", F.row_number().over(w))
                .where(F.col("_version_rank") == 1)
                .drop("_version_rank"))
 

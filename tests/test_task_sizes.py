@@ -33,6 +33,12 @@ def dealt_to(df) -> set[str]:
     return {line.split(DEALT)[1].split(", ", 1)[1].split(", [")[0] for line in plan.splitlines() if DEALT in line}
 
 
+def test_preview_deals_rentals_by_their_number(spark, tables, small_tasks):
+    found = delay_jobs.rental_preview(spark, tables)
+    assert dealt_to(found) == {"11), REPARTITION_BY_NUM"}
+    assert [(r.rental_id, r.delay_at_checkout_in_minutes) for r in found.collect()] == [(i, i + 50) for i in range(10)]
+
+
 def test_load_audit_deals_rentals_once(spark, tables, small_tasks):
     found = delay_jobs.rental_load_audit(spark, tables)
     assert dealt_to(found) == {"11), REPARTITION_BY_NUM"}
