@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import normalized_text, utc_date
+from ..operators.current import dealt_by
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The table at ``path``, or None if there is none or it holds no data file yet."""
@@ -71,7 +72,7 @@ def rentals_reject_reason() -> Column:
 def land_rentals(raw: DataFrame, table_dir: str) -> DataFrame:
     """Land delay-export rows into ``table_dir/rentals`` (partitioned by load
     date) and ``table_dir/quarantine``; returns the landed table."""
-    typed = raw.select(*_nan_free(raw))
+    typed = dealt_by(raw, "rental_id").select(*_nan_free(raw))
     typed = (typed.withColumn("checkin_type", normalized_text("checkin_type"))
                   .withColumn("state", normalized_text("state")))
     checked = typed.withColumn("reject_reason", rentals_reject_reason())

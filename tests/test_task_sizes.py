@@ -4,6 +4,7 @@ import pytest
 
 from rentalytics.operators import current
 from rentalytics.plans import delay_jobs, ingest_jobs, stream_jobs
+from rentalytics.sources import landing
 from rentalytics.sources.csv_io import write_csv
 from rentalytics.sources.tables import CAR_LISTINGS_SCHEMA, RENTALS_SCHEMA, read_rentals
 from rentalytics.streaming import rentals as streamed
@@ -57,6 +58,13 @@ def test_merged_state_deals_versions_by_their_number(spark, tables, small_tasks)
     assert sorted(r.delay_at_checkout_in_minutes for r in state.collect()) == list(range(50, 100))
 
 
+def test_landing_deals_rentals_by_their_number(spark, tables, small_tasks, monkeypatch, tmp_path):
+    landed, append = [], landing.append_new
+    monkeypatch.setattr(landing, "append_new", lambda df, *a: landed.append(df) or append(df, *a))
+    assert ingest_jobs.rentals_ingest_to(spark, tables, f"{tmp_path}/landed").count() == 100
+    assert [dealt_to(df) for df in landed] == [{"11), REPARTITION_BY_NUM"}] * 2
+
+
 def test_the_task_that_writes_a_csv_file_does_nothing_else(spark, tmp_path, monkeypatch):
     values = {"bigint": "id", "string": "'x'", "boolean": "true"}
     spark.range(9).selectExpr(*[f"{values[f.dataType.simpleString()]} as {f.name}" for f in CAR_LISTINGS_SCHEMA]) \
