@@ -3,7 +3,7 @@
 import pytest
 
 from rentalytics.operators import current
-from rentalytics.plans import delay_jobs, ingest_jobs, stream_jobs
+from rentalytics.plans import delay_jobs, ingest_jobs, stream_jobs, training_jobs
 from rentalytics.sources import landing
 from rentalytics.sources.csv_io import write_csv
 from rentalytics.sources.tables import CAR_LISTINGS_SCHEMA, RENTALS_SCHEMA, read_rentals
@@ -73,3 +73,7 @@ def test_the_task_that_writes_a_csv_file_does_nothing_else(spark, tmp_path, monk
     monkeypatch.setattr(ingest_jobs, "write_csv", lambda df, *a, **k: frames.append(df) or write_csv(df, *a, **k))
     assert ingest_jobs.listings_csv_roundtrip(spark, str(tmp_path), f"{tmp_path}/out").count() == 9
     assert "Exchange SinglePartition, REPARTITION_BY_NUM" in frames[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tree_fits_use_no_more_tasks_than_cores_until_these_are_large():
+    assert [training_jobs.fit_tasks(n, 12) for n in (0, 9_000, 50_000, 1_000_000, 10_000_000)] == [1, 1, 5, 12, 100]
